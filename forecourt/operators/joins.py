@@ -1,0 +1,25 @@
+"""Joins whose strategy depends on a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor.  A
+# dimension derived from the data is counted first; above this bound the
+# join stays a shuffle join (with adaptive skew handling).
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``.
+
+    Call it on a materialised (checkpointed or written) DataFrame so the
+    count does not recompute the lineage.
+    """
+    return F.broadcast(df) if is_small(df, max_rows) else df

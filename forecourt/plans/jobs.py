@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import marts, reports
+from forecourt.plans import analytics, marts, reports
 from forecourt.session import default_warehouse
 from forecourt.sources.tables import FEED_COLUMNS, read_feed
 from forecourt.sources.warehouse import Warehouse
@@ -192,3 +192,97 @@ def b_customer_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 def b_origin_price_range(spark: SparkSession, folder: str) -> DataFrame:
     return reports.b_origin_price_range(_priced(spark, folder).natural_cars)
+
+
+# -- sales analytics -----------------------------------------------------------
+
+def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_plan.sales(read_feed(spark, folder))
+
+
+def price_quantiles_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_quantiles_by_model(_sales(spark, folder))
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_outliers(_sales(spark, folder))
+
+
+def model_list_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.model_list_price_by_year(_sales(spark, folder))
+
+
+def brand_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.brand_market_share(_sales(spark, folder))
+
+
+def sales_rollup_origin_brand_model(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_rollup_origin_brand_model(_sales(spark, folder))
+
+
+def origin_year_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.origin_year_cube(_sales(spark, folder))
+
+
+def electric_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.electric_share_by_year(_sales(spark, folder))
+
+
+def consumption_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.consumption_by_origin(_sales(spark, folder))
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return analytics.top_customers_by_revenue(_sales(spark, folder), k)
+
+
+def same_day_multi_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.same_day_multi_purchases(_sales(spark, folder))
+
+
+def late_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_arrivals_by_month(_current(spark, folder))
+
+
+def fill_missing_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.fill_missing_consumption(_sales(spark, folder))
+
+
+def sales_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sales_by_brand_month(_sales(spark, folder))
+
+
+def brand_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.brand_year_over_year(_sales(spark, folder))
+
+
+def top_models_per_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return analytics.top_models_per_year(_sales(spark, folder), k)
+
+
+def model_colour_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.model_colour_mix(_sales(spark, folder))
+
+
+def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_summary(_sales(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_sales(spark, folder))
+
+
+def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.purchase_gaps(_sales(spark, folder))
+
+
+def running_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.running_daily_revenue(_sales(spark, folder))
+
+
+def model_price_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.model_price_moving_average(_sales(spark, folder))
+
+
+def discount_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.discount_band_distribution(_sales(spark, folder))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import analytics, marts, reports
+from forecourt.plans import analytics, customers, estimates, marts, reports
 from forecourt.session import default_warehouse
-from forecourt.sources.tables import FEED_COLUMNS, read_feed
+from forecourt.sources.tables import FEED_COLUMNS, read_dial_codes, read_feed
 from forecourt.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
@@ -286,3 +286,67 @@ def model_price_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_band_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.discount_band_distribution(_sales(spark, folder))
+
+
+# -- customers -------------------------------------------------------------------
+
+def phone_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.phone_countries(_current(spark, folder), read_dial_codes(spark, folder))
+
+
+def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    sales = _sales(spark, folder)
+    phone_map = customers.phone_countries(sales, read_dial_codes(spark, folder))
+    return customers.customers_by_country(sales, phone_map)
+
+
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_identity_merge(_sales(spark, folder))
+
+
+def shared_name_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.shared_name_buyers(_sales(spark, folder))
+
+
+def colour_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.colour_variants(_sales(spark, folder))
+
+
+def customer_link_components(spark: SparkSession, folder: str) -> DataFrame:
+    pairs = _sales(spark, folder).select("person_name", "phone").distinct()
+    return customers.customer_link_components(pairs)
+
+
+# -- estimates, samples and models ---------------------------------------------------
+
+def approx_distinct_buyers_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_buyers_by_brand(_sales(spark, folder))
+
+
+def approx_price_quantiles_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_price_quantiles_by_brand(_sales(spark, folder))
+
+
+def sample_sales_by_brand(spark: SparkSession, folder: str, fraction: float = 0.01,
+                          seed: int = 7) -> DataFrame:
+    return estimates.sample_sales_by_brand(_sales(spark, folder), fraction, seed)
+
+
+def brand_switching_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.brand_switching_matrix(_sales(spark, folder))
+
+
+def brand_loyalty_steady_state(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.brand_loyalty_steady_state(_sales(spark, folder))
+
+
+def list_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.list_price_model(_sales(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.customer_segments(_sales(spark, folder))
+
+
+def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.monthly_demand_forecast(_sales(spark, folder))

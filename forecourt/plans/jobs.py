@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import analytics, customers, estimates, marts, reports
+from forecourt.plans import analytics, csv_ingest, customers, estimates, marts, reports
 from forecourt.session import default_warehouse
-from forecourt.sources.tables import FEED_COLUMNS, read_dial_codes, read_feed
+from forecourt.sources.tables import FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed
 from forecourt.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
@@ -350,3 +350,36 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.monthly_demand_forecast(_sales(spark, folder))
+
+
+# -- CSV exports -------------------------------------------------------------------
+
+def _classified_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_ingest.classify_lines(read_csv_lines(spark, folder)).checkpoint(eager=True)
+
+
+def csv_ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted CSV records, written to staging; rejected lines to a quarantine."""
+    classified = _classified_csv(spark, folder)
+    wh = warehouse(spark)
+    version = wh.publish("csv_staging", [
+        ("records", csv_ingest.accepted_records(classified), None),
+        ("rejected", csv_ingest.rejected_lines(classified), None)])
+    return wh.read("csv_staging", "records", version)
+
+
+def csv_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_ingest.rejected_lines(_classified_csv(spark, folder))
+
+
+def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_ingest.file_audit(_classified_csv(spark, folder))
+
+
+def merge_csv_into_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed staging plus parsed CSV records in one table keyed by sale id."""
+    accepted = csv_ingest.accepted_records(_classified_csv(spark, folder))
+    merged = csv_ingest.merge_into_staging(_current(spark, folder), accepted)
+    wh = warehouse(spark)
+    version = wh.publish("merged_staging", [("sales", merged, None)])
+    return wh.read("merged_staging", "sales", version)

@@ -13,10 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import analytics, csv_ingest, customers, estimates, marts, reports
-from forecourt.session import default_warehouse
-from forecourt.sources.tables import FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed
+from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, estimates,
+                             incremental, marts, reports, run_all)
+from forecourt.session import default_warehouse, new_run_dir
+from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed,
+                                      read_removals)
 from forecourt.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
@@ -383,3 +386,68 @@ def merge_csv_into_staging(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse(spark)
     version = wh.publish("merged_staging", [("sales", merged, None)])
     return wh.read("merged_staging", "sales", version)
+
+
+# -- catalogue, incremental refresh, archive, everything ------------------------------
+
+def cascade_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply removal requests to a freshly built priced-car model and publish it."""
+    current = _current(spark, folder).checkpoint(eager=True)
+    model = marts.PricedCarModel(marts.valid_base(current))
+    wh = warehouse(spark)
+    marts.build_and_publish(model, wh, "mart_b", feed_plan.violations(current))
+    tables = {t: wh.read("mart_b", t) for t in ("brands", "cars", "colors", "sales", "car_colors")}
+    cars = tables["cars"].join(tables["brands"].select("brand_id", "brand_name"), "brand_id")
+    result = catalog.apply_removals(read_removals(spark, folder), cars, tables["colors"],
+                                    tables["car_colors"], tables["sales"])
+    new_cars = tables["cars"].join(result["cars"].select("car_id"), "car_id", "left_semi")
+    changed = [("colors", result["colors"].select(*marts.COLORS.column_names), marts.COLORS),
+               ("cars", new_cars, marts.CARS_B),
+               ("car_colors", result["car_colors"], marts.CAR_COLORS_B)]
+    frames = {"brands": tables["brands"], "sales": tables["sales"],
+              **{n: df.checkpoint(eager=True) for n, df, _ in changed}}
+    for name, _, spec in changed:
+        integrity.assert_no_violations(integrity.check_table(frames[name], spec, frames))
+    integrity.assert_no_violations(integrity.check_table(frames["sales"], marts.SALES_B, frames))
+    wh.publish("mart_b", [(n, frames[n], s) for n, _, s in changed],
+               carry_over=["brands", "customers", "sales", "quarantine"])
+    return result["outcomes"]
+
+
+DEFAULT_CUT = dt.datetime(2023, 1, 1)
+
+
+def incremental_mart_a_refresh(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame:
+    """Build the snowflake model at ``cut``, merge later arrivals, show the fact."""
+    feed = read_feed(spark, folder)
+    cut_ts = F.lit(cut).cast("timestamp")
+    wh = warehouse(spark)
+    at_cut = feed_plan.current_rows(feed.where(F.col("loaded_at") <= cut_ts)).checkpoint(eager=True)
+    namespace = "mart_a_incremental"
+    marts.build_and_publish(marts.SnowflakeModel(marts.valid_base(at_cut)), wh, namespace,
+                            feed_plan.violations(at_cut))
+    old = {t: wh.read(namespace, t) for t in ("countries", "brands", "models", "colors",
+                                              "customers", "sales")}
+    current = feed_plan.current_rows(feed).checkpoint(eager=True)
+    full = marts.SnowflakeModel(marts.valid_base(current))
+    changed_ids = feed.where(F.col("loaded_at") > cut_ts).select("id").distinct()
+    merged = incremental.refresh_snowflake(old, full, changed_ids)
+    specs = {"countries": marts.COUNTRIES, "brands": marts.BRANDS_A, "models": marts.MODELS_A,
+             "colors": marts.COLORS, "customers": marts.CUSTOMERS, "sales": marts.SALES_A}
+    tables = [(n, specs[n].conform(merged[n]).checkpoint(eager=True), specs[n])
+              for n in ("countries", "brands", "models", "colors", "customers", "sales")]
+    marts.check_model(tables)
+    version = wh.publish(namespace, tables)
+    t = {n: wh.read(namespace, n, version) for n, _, _ in tables}
+    return marts.show_sales_a(t["sales"], t["models"], t["brands"], t["colors"], t["customers"])
+
+
+def archive_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write valid sales partitioned by year and month; rows per written partition."""
+    valid = feed_plan.valid_rows(_current(spark, folder)).select(*FEED_COLUMNS)
+    return archive.archive_by_month(valid, target or new_run_dir(spark, "archive"))
+
+
+def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the feed, build and publish both models, then every report."""
+    return run_all.run_all(spark, read_feed(spark, folder), warehouse(spark))

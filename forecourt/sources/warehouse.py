@@ -12,6 +12,9 @@ Layout::
     <root>/<namespace>/v-<version>/<table>/      Parquet files
     <root>/<namespace>/_commits/                 Parquet commit log
 
+A commit maps each table name to a location, so a version may carry a table
+over from the previous version without copying it.
+
 The session catalog mirrors the newest version as ``<namespace>.<table>``.
 """
 
@@ -29,7 +32,7 @@ from forecourt.operators.integrity import TableSpec
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -71,15 +74,20 @@ class Warehouse:
         return path
 
     def commit(self, namespace: str, version: str, tables: list[str],
-               specs: dict | None = None) -> None:
-        """Make ``version`` the one readers see, then point the catalog at it."""
+               specs: dict | None = None, carried: dict | None = None) -> None:
+        """Make ``version`` the one readers see, then point the catalog at it.
+
+        ``tables`` were written in this version; ``carried`` maps further
+        table names to locations reused from an earlier version.
+        """
+        locations = {t: self.table_location(namespace, version, t) for t in tables}
+        locations.update(carried or {})
         record = self.spark.createDataFrame(
-            [(version, datetime.now(timezone.utc), list(tables))], COMMIT_SCHEMA)
+            [(version, datetime.now(timezone.utc), locations)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.namespace_path(namespace)}/_commits")
         self.ensure_namespace(namespace)
-        for table in tables:
-            self._register(namespace, table, self.table_location(namespace, version, table),
-                           (specs or {}).get(table))
+        for table, location in locations.items():
+            self._register(namespace, table, location, (specs or {}).get(table))
 
     def _register(self, namespace: str, table: str, location: str, spec: TableSpec | None) -> None:
         name = f"`{namespace}`.`{table}`"
@@ -92,28 +100,49 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
 
     def publish(self, namespace: str, tables: list[tuple[str, DataFrame, TableSpec | None]],
-                version: str | None = None) -> str:
-        """Write ``tables`` in the given order into a new version and commit it."""
+                version: str | None = None, carry_over: list[str] | None = None) -> str:
+        """Write ``tables`` in the given order into a new version and commit it.
+
+        Tables named in ``carry_over`` keep their location from the newest
+        committed version.
+        """
         version = version or new_version()
         for table, df, spec in tables:
             self.write_table(df, namespace, version, table, spec)
+        carried = {}
+        if carry_over:
+            current = self.locations(namespace)
+            carried = {t: current[t] for t in carry_over}
         self.commit(namespace, version, [t for t, _, _ in tables],
-                    {t: s for t, _, s in tables if s is not None})
+                    {t: s for t, _, s in tables if s is not None}, carried)
         return version
 
-    def current_version(self, namespace: str) -> str | None:
-        """The newest committed version, or None before the first commit."""
+    def _commit_log(self, namespace: str) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(
                 f"{self.namespace_path(namespace)}/_commits")
         except Exception:
             return None
+
+    def current_version(self, namespace: str) -> str | None:
+        """The newest committed version, or None before the first commit."""
+        log = self._commit_log(namespace)
+        if log is None:
+            return None
         row = log.agg(F.max("version").alias("v")).first()
         return row["v"] if row else None
 
+    def locations(self, namespace: str, version: str | None = None) -> dict:
+        """Table name -> location of a committed version (default: newest)."""
+        log = self._commit_log(namespace)
+        if log is None:
+            raise FileNotFoundError(f"nothing committed in namespace {namespace}")
+        version = version or self.current_version(namespace)
+        row = log.where(F.col("version") == version).select("tables").first()
+        if row is None:
+            raise FileNotFoundError(f"version {version} of {namespace} is not committed")
+        return dict(row["tables"])
+
     def read(self, namespace: str, table: str, version: str | None = None) -> DataFrame:
         """A table of the given (default: newest committed) version."""
-        version = version or self.current_version(namespace)
-        if version is None:
-            raise FileNotFoundError(f"nothing committed in namespace {namespace}")
-        return self.spark.read.parquet(self.table_location(namespace, version, table))
+        return self.spark.read.parquet(self.locations(namespace, version)[table])

@@ -1,0 +1,5 @@
+"""Structured Streaming jobs over the sales feed."""
+
+from forecourt.streaming.feed_log import FeedLog, read_feed_stream
+
+__all__ = ["FeedLog", "read_feed_stream"]

@@ -150,25 +150,28 @@ def build_mart_b(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------------
 
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.valid_base(_current(spark, folder))
+
+
 def a_missing_consumption(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.a_missing_consumption(_snowflake(spark, folder).natural_models)
+    return reports.a_missing_consumption_from_rows(_valid(spark, folder))
 
 
 def a_brand_year_price(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.a_brand_year_price(_snowflake(spark, folder).natural_sales)
+    return reports.a_brand_year_price_from_rows(_valid(spark, folder))
 
 
 def a_monthly_price(spark: SparkSession, folder: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.a_monthly_price(_snowflake(spark, folder).natural_sales, year)
+    return reports.a_monthly_price_from_rows(_valid(spark, folder), year)
 
 
 def a_customer_cars(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.a_customer_cars(_snowflake(spark, folder).natural_sales)
+    return reports.a_customer_cars_from_rows(_valid(spark, folder))
 
 
 def a_origin_price_range(spark: SparkSession, folder: str) -> DataFrame:
-    model = _snowflake(spark, folder)
-    return reports.a_origin_price_range(model.natural_sales, model.natural_brands)
+    return reports.a_origin_price_range_from_rows(_valid(spark, folder))
 
 
 def us_phone_customers(spark: SparkSession, folder: str,
@@ -178,23 +181,23 @@ def us_phone_customers(spark: SparkSession, folder: str,
 
 
 def b_missing_consumption(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.b_missing_consumption(_priced(spark, folder).natural_cars)
+    return reports.b_missing_consumption_from_rows(_valid(spark, folder))
 
 
 def b_brand_year_price(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.b_brand_year_price(_priced(spark, folder).natural_sales)
+    return reports.b_brand_year_price_from_rows(_valid(spark, folder))
 
 
 def b_monthly_price(spark: SparkSession, folder: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
-    return reports.b_monthly_price(_priced(spark, folder).natural_sales, year)
+    return reports.b_monthly_price_from_rows(_valid(spark, folder), year)
 
 
 def b_customer_cars(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.b_customer_cars(_priced(spark, folder).natural_sales)
+    return reports.b_customer_cars_from_rows(_valid(spark, folder))
 
 
 def b_origin_price_range(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.b_origin_price_range(_priced(spark, folder).natural_cars)
+    return reports.b_origin_price_range_from_rows(_valid(spark, folder))
 
 
 # -- sales analytics -----------------------------------------------------------

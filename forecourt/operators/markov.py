@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import checked_broadcast
 
 DAMPING = 0.85
-TOLERANCE = 1e-10
-STEPS_PER_JOB = 4
-MAX_STEPS = 5000
+TOLERANCE = 1e-9
+STEPS_PER_JOB = 10
+MAX_STEPS = 4000
 
 
 def stationary_shares(states: DataFrame, transitions: DataFrame, damping: float = DAMPING,
@@ -42,35 +42,21 @@ def stationary_shares(states: DataFrame, transitions: DataFrame, damping: float
     edges = checked_broadcast(edges)
     x = nodes.select("state", F.lit(1.0).alias("x")).checkpoint(eager=True)
     everyone = Window.partitionBy()
-
-    def advance(v: DataFrame) -> DataFrame:
+    steps = 0
+    while steps < max_steps:
+        previous = x
         for _ in range(STEPS_PER_JOB):
-            v = (v.join(edges, v["state"] == edges["src"])
+            x = (x.join(edges, x["state"] == edges["src"])
                   .groupBy(F.col("dst").alias("state"))
                   .agg((F.lit(1.0) + F.sum(F.col("x") * F.col("w"))).alias("x")))
-        return v.checkpoint(eager=True)
-
-    steps = 0
-    while steps < max_steps:
-        x_b = advance(x)
-        x_c = advance(x_b)
-        steps += 2 * STEPS_PER_JOB
-        three = (x.join(x_b.withColumnRenamed("x", "_b"), "state")
-                  .join(x_c.withColumnRenamed("x", "_c"), "state"))
-        delta = (three.select((F.col("_c") / F.sum("_c").over(everyone)).alias("_s"),
-                              (F.col("_b") / F.sum("_b").over(everyone)).alias("_p"))
-                      .agg(F.max(F.abs(F.col("_s") - F.col("_p")) / F.col("_s")).alias("d"))
-                      .first()["d"])
+        x = x.checkpoint(eager=True)
+        steps += STEPS_PER_JOB
+        delta = (x.join(previous.withColumnRenamed("x", "_p"), "state")
+                  .select((F.col("x") / F.sum("x").over(everyone)).alias("_s"),
+                          (F.col("_p") / F.sum("_p").over(everyone)).alias("_p"))
+                  .agg(F.max(F.abs(F.col("_s") - F.col("_p")) / F.col("_s")).alias("d"))
+                  .first()["d"])
         if delta is not None and delta < tolerance:
-            x = x_c
             break
-        # Aitken's delta-squared per state: the error shrinks geometrically,
-        # so three equally spaced iterates estimate the limit.  It only moves
-        # the starting point of the next job; the plain steps above decide
-        # convergence.
-        d1, d2 = F.col("_c") - F.col("_b"), F.col("_b") - F.col("x")
-        jump = F.col("_c") - d1 * d1 / (d1 - d2)
-        x = three.select("state", F.when((d1 != d2) & (jump > 0), jump)
-                                   .otherwise(F.col("_c")).alias("x")).checkpoint(eager=True)
     total = F.sum("x").over(Window.partitionBy())
     return x.select("state", (F.col("x") / total).alias("share"))

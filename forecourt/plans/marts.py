@@ -203,7 +203,7 @@ class SnowflakeModel(_Model):
         return facts.select(
             F.col("id").alias("sale_id"), "model_id", "color_id", "customer_id",
             "price", F.col("date").alias("sale_date"),
-            money.percent_to_fraction("discount").alias("discount"))
+            money.percent_to_fraction("discount").alias("discount")).checkpoint(eager=True)
 
     @property
     def natural_sales(self) -> DataFrame:
@@ -353,8 +353,9 @@ def build_and_publish(model: _Model, warehouse: Warehouse, namespace: str,
     Returns the committed version and a (table_name, row_count) DataFrame
     read back from the written tables.
     """
-    tables = [(name, spec.conform(df).checkpoint(eager=True), spec)
-              for name, df, spec in model.tables()]
+    # Dimensions and facts are already materialised by the model, so checks
+    # and writes read the same rows.
+    tables = [(name, spec.conform(df), spec) for name, df, spec in model.tables()]
     check_model(tables)
     version = new_version()
     warehouse.write_table(model.quarantine(violations), namespace, version, "quarantine")

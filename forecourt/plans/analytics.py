@@ -7,8 +7,7 @@ price, NULL with a NULL discount) and ``year``.
 
 Aggregations are grouped on small keys (year, brand, model, month), so they
 aggregate partially in every task before the shuffle; windows run over
-those aggregates, never over raw sales of a whole group, except where the
-question is about the order of one customer's purchases.
+those aggregates, never over raw sales of a whole group.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import dates, money
 from forecourt.operators.quantiles import nearest_rank_quantiles
 from forecourt.operators.ranking import top_k_global, top_k_per_group
+from forecourt.operators.sequence import previous_in_order
 
 CUSTOMER = ["person_name", "phone"]
 
@@ -219,12 +219,14 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
 
 
 def purchase_gaps(sales: DataFrame) -> DataFrame:
-    """Days since the same customer's previous purchase (by date, then id)."""
-    w = Window.partitionBy(*CUSTOMER).orderBy("date", "id")
-    prev = sales.select(*CUSTOMER, "id", "date",
-                        F.lag("id").over(w).alias("prev_id"),
-                        F.lag("date").over(w).alias("prev_date"))
-    return prev.where(F.col("prev_id").isNotNull()).select(
+    """Days since the same customer's previous purchase (by date, then id).
+
+    The previous purchase is found without sending a customer's whole
+    history to one task (see :mod:`forecourt.operators.sequence`).
+    """
+    rows = previous_in_order(sales.select(*CUSTOMER, "id", "date"), CUSTOMER, ["date", "id"],
+                             ["id", "date"])
+    return rows.where(F.col("prev_id").isNotNull()).select(
         "id", *CUSTOMER, "prev_id", F.datediff("date", "prev_date").alias("gap_days"))
 
 

@@ -19,6 +19,7 @@ from forecourt.functions import money
 from forecourt.operators.joins import checked_broadcast
 from forecourt.operators.markov import stationary_shares
 from forecourt.operators.quantiles import approx_quantiles
+from forecourt.operators.sequence import previous_in_order
 
 CUSTOMER = ["person_name", "phone"]
 
@@ -68,12 +69,15 @@ def sample_sales_by_brand(sales: DataFrame, fraction: float = 0.01, seed: int =
 
 
 def brand_switching_matrix(sales: DataFrame) -> DataFrame:
-    """Transitions from each sale's brand to the same customer's next brand."""
-    w = Window.partitionBy(*CUSTOMER).orderBy("date", "id")
-    pairs = (sales.select(F.col("brand").alias("from_brand"),
-                          F.lead("brand").over(w).alias("to_brand"),
-                          F.lead("id").over(w).alias("_next"))
-                  .where(F.col("_next").isNotNull()))
+    """Transitions from each sale's brand to the same customer's next brand.
+
+    Each sale is paired with the customer's previous sale (by date, then
+    id) without sending a customer's history to one task.
+    """
+    pairs = (previous_in_order(sales.select(*CUSTOMER, "id", "date", "brand"), CUSTOMER,
+                               ["date", "id"], ["id", "brand"])
+             .where(F.col("prev_id").isNotNull())
+             .select(F.col("prev_brand").alias("from_brand"), F.col("brand").alias("to_brand")))
     counts = pairs.groupBy("from_brand", "to_brand").agg(F.count(F.lit(1)).alias("transitions"))
     return counts.withColumn(
         "share", money.ratio(F.col("transitions"),

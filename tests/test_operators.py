@@ -163,3 +163,22 @@ def test_integrity_checks(spark):
     assert orphans == {"3", "4"}
     with pytest.raises(IntegrityError):
         assert_no_violations(check_primary_key(df, ["k"], "t"))
+
+
+def test_previous_in_order_splits_a_hot_key(spark):
+    from forecourt.operators.sequence import previous_in_order
+    rng = random.Random(13)
+    rows = [("hot", rng.randint(0, 50), i) for i in range(600)]
+    rows += [(f"k{rng.randint(0, 30)}", rng.randint(0, 50), 1000 + i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, d int, id long")
+    got = {r["id"]: r["prev_id"] for r in previous_in_order(df, ["k"], ["d", "id"], ["id"],
+                                                            num_partitions=5).collect()}
+    expected = {}
+    by_key = defaultdict(list)
+    for k, d, i in rows:
+        by_key[k].append((d, i))
+    for k, items in by_key.items():
+        items.sort()
+        for j, (d, i) in enumerate(items):
+            expected[i] = items[j - 1][1] if j else None
+    assert got == expected

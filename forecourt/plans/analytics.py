@@ -32,6 +32,7 @@ def price_quantiles_by_model(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Sales priced more than ``tolerance`` away from their model-year median."""
+    sales = sales.select("id", "model", "year", "price").checkpoint(eager=True)
     medians = nearest_rank_quantiles(sales, ["model", "year"], "price", {"median_price": 0.5})
     joined = sales.join(medians.select("model", "year", "median_price"), ["model", "year"])
     far = F.abs(F.col("price") - F.col("median_price")) > F.lit(tolerance) * F.col("median_price")
@@ -52,8 +53,13 @@ def _mode(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
 
 def model_list_price_by_year(sales: DataFrame) -> DataFrame:
     """Most common price per model and year, and how many sales used it."""
-    mode = _mode(sales, ["model", "year"], "price", "list_price")
-    totals = sales.groupBy("model", "year").agg(F.count(F.lit(1)).alias("sales"))
+    counts = (sales.groupBy("model", "year", "price").agg(F.count(F.lit(1)).alias("n"))
+                   .checkpoint(eager=True))
+    w = Window.partitionBy("model", "year").orderBy(F.col("n").desc(), F.col("price").asc())
+    mode = (counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                  .select("model", "year", F.col("price").alias("list_price"),
+                          F.col("n").alias("list_price_count")))
+    totals = counts.groupBy("model", "year").agg(F.sum("n").cast("long").alias("sales"))
     return (totals.join(mode, ["model", "year"])
                   .select("model", F.col("year").cast("int"), "list_price", "sales",
                           F.col("list_price_count").alias("at_list"),
@@ -119,7 +125,7 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 
 def top_customers_by_revenue(sales: DataFrame, k: int = 100) -> DataFrame:
     """Customers ranked by total net spend, rank <= k with ties kept."""
-    ranked = top_k_global(customer_totals(sales), "_total", k)
+    ranked = top_k_global(customer_totals(sales).checkpoint(eager=True), "_total", k)
     return ranked.select(*CUSTOMER, F.round("_total", 2).cast("decimal(38,2)").alias("total_net"),
                          F.col("rank").cast("int"))
 
@@ -148,6 +154,7 @@ def late_arrivals_by_month(current: DataFrame, late_after_days: int = 7) -> Data
 
 def fill_missing_consumption(sales: DataFrame) -> DataFrame:
     """Missing consumption filled with the model's most common known value."""
+    sales = sales.select("id", "model", "gasoline_consumption").checkpoint(eager=True)
     mode = _mode(sales, ["model"], "gasoline_consumption", "filled")
     gaps = sales.where(F.col("gasoline_consumption").isNull()).select("id", "model")
     return gaps.join(mode.select("model", "filled"), "model").select("id", "model", "filled")
@@ -198,7 +205,7 @@ def customer_summary(sales: DataFrame) -> DataFrame:
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Share of each first-purchase-year cohort buying again in later years."""
-    active = sales.select(*CUSTOMER, "year").distinct()
+    active = sales.select(*CUSTOMER, "year").distinct().checkpoint(eager=True)
     first = active.groupBy(*CUSTOMER).agg(F.min("year").alias("cohort"))
     tagged = active.join(first, CUSTOMER)
     per = (tagged.groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_after"))

@@ -124,6 +124,7 @@ def list_price_model(sales: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1)) ->
     cutoff uses its brand's level, and a brand never seen uses the overall
     level.  Features are model, brand and sale date only.
     """
+    sales = sales.select("id", "model", "brand", "date", "price").checkpoint(eager=True)
     train = sales.where(F.col("date") < F.lit(cutoff))
     test = sales.where(F.col("date") >= F.lit(cutoff))
     per_model = fit_price_trend(train, "model").checkpoint(eager=True)
@@ -163,10 +164,10 @@ def customer_segments(sales: DataFrame) -> DataFrame:
     Score cut points are quintiles from a quantile sketch over all
     customers; only those twelve numbers reach the driver.
     """
-    last_day = sales.agg(F.max("date").alias("d")).first()["d"]
     per = sales.groupBy(*CUSTOMER).agg(
         F.max("date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("net"), F.lit(0)).cast("double").alias("monetary"))
+        F.coalesce(F.sum("net"), F.lit(0)).cast("double").alias("monetary")).checkpoint(eager=True)
+    last_day = per.agg(F.max("_last").alias("d")).first()["d"]
     per = per.select(*CUSTOMER, F.datediff(F.lit(last_day), F.col("_last")).alias("recency_days"),
                      "frequency", "monetary").checkpoint(eager=True)
     cuts = per.agg(*[F.percentile_approx(c, SEGMENT_QUANTILES, 10000).alias(c)

@@ -30,11 +30,11 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snowflake(spark: SparkSession, folder: str) -> marts.SnowflakeModel:
-    return marts.SnowflakeModel(marts.valid_base(_current(spark, folder)))
+    return marts.SnowflakeModel(marts.valid_base(_current(spark, folder)).checkpoint(eager=True))
 
 
 def _priced(spark: SparkSession, folder: str) -> marts.PricedCarModel:
-    return marts.PricedCarModel(marts.valid_base(_current(spark, folder)))
+    return marts.PricedCarModel(marts.valid_base(_current(spark, folder)).checkpoint(eager=True))
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
@@ -301,9 +301,10 @@ def phone_normalisation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    sales = _sales(spark, folder)
-    phone_map = customers.phone_countries(sales, read_dial_codes(spark, folder))
-    return customers.customers_by_country(sales, phone_map)
+    # One pass over the sales: count per customer, then place each phone.
+    per_customer = customers.sales_per_customer(_sales(spark, folder)).checkpoint(eager=True)
+    phone_map = customers.phone_countries(per_customer, read_dial_codes(spark, folder))
+    return customers.customers_by_country(per_customer, phone_map)
 
 
 def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:

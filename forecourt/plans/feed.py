@@ -59,10 +59,14 @@ def _broken(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def broken_rules() -> Column:
+    """The names of the rules a row breaks, as an array."""
+    return F.array_compact(F.array(*[F.when(_broken(c), F.lit(n)) for n, c in rules().items()]))
+
+
 def violations(current: DataFrame) -> DataFrame:
     """One row per (id, rule) broken by a current row."""
-    names = F.array_compact(F.array(*[F.when(_broken(c), F.lit(n)) for n, c in rules().items()]))
-    return (current.select("id", F.explode(names).alias("rule")))
+    return current.select("id", F.explode(broken_rules()).alias("rule"))
 
 
 def is_valid() -> Column:
@@ -148,3 +152,19 @@ def brand_origin_conflicts(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     return per_brand.where((F.size("origins") >= 2)
                            | ((F.size("origins") == 1) & (F.col("null_rows") > 0)))
+
+
+def quarantine_summary(current: DataFrame) -> DataFrame:
+    """Per validation rule and sale month: rows held back and their share.
+
+    ``month`` is the first day of the sale month (NULL for rows without a
+    date); ``share`` divides by all current rows of that month.  A row that
+    breaks two rules counts once under each.
+    """
+    month = F.trunc("date", "month").alias("month")
+    totals = current.groupBy(month).agg(F.count(F.lit(1)).alias("_rows"))
+    held = (current.select(month, F.explode(broken_rules()).alias("rule"))
+                   .groupBy("rule", "month").agg(F.count(F.lit(1)).alias("held")))
+    return (held.join(totals, held["month"].eqNullSafe(totals["month"]))
+                .select("rule", held["month"], "held",
+                        (F.col("held") / F.col("_rows")).alias("share")))

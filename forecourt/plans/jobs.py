@@ -455,3 +455,9 @@ def archive_sales_by_month(spark: SparkSession, folder: str, target: str | None
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the feed, build and publish both models, then every report."""
     return run_all.run_all(spark, read_feed(spark, folder), warehouse(spark))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-back current rows per validation rule and sale month."""
+    current = _current(spark, folder).checkpoint(eager=True)
+    return feed_plan.quarantine_summary(current)

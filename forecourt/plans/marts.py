@@ -340,10 +340,16 @@ def show_car_colors(car_colors: DataFrame, cars: DataFrame, brands: DataFrame,
 # -- building and publishing ---------------------------------------------------
 
 def check_model(tables: list[tuple[str, DataFrame, TableSpec]]) -> None:
-    """Check every table against its spec and parents; raise on any violation."""
+    """Check every table against its spec and parents; raise on any violation.
+
+    All checks of all tables form one union, so they run as one job.
+    """
     frames = {name: df for name, df, _ in tables}
-    for name, df, spec in tables:
-        assert_no_violations(check_table(df, spec, frames))
+    checks = [check_table(df, spec, frames) for _, df, spec in tables]
+    union = checks[0]
+    for more in checks[1:]:
+        union = union.unionByName(more)
+    assert_no_violations(union)
 
 
 def build_and_publish(model: _Model, warehouse: Warehouse, namespace: str,

@@ -9,6 +9,7 @@ work folder (see :mod:`forecourt.session`) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
 from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, estimates,
                              incremental, marts, reports, run_all)
-from forecourt.session import default_warehouse, new_run_dir
+from forecourt.session import default_warehouse, new_run_dir, work_root
 from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed,
                                       read_removals)
 from forecourt.sources.warehouse import Warehouse
 
-DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
+DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,7 +419,7 @@ def cascade_removals(spark: SparkSession, folder: str) -> DataFrame:
     return result["outcomes"]
 
 
-DEFAULT_CUT = dt.datetime(2023, 1, 1)
+DEFAULT_CUT = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def incremental_mart_a_refresh(spark: SparkSession, folder: str, cut=DEFAULT_CUT) -> DataFrame:
@@ -461,3 +462,22 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Held-back current rows per validation rule and sale month."""
     current = _current(spark, folder).checkpoint(eager=True)
     return feed_plan.quarantine_summary(current)
+
+
+def _with_work_folder(job):
+    """Make sure the session has its shared work folder before the job runs.
+
+    Jobs checkpoint intermediate results, which needs the session's
+    checkpoint folder; a session built elsewhere may not have set it yet.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str, *args, **kwargs) -> DataFrame:
+        work_root(spark)
+        return job(spark, folder, *args, **kwargs)
+    return run
+
+
+for _name, _job in list(globals().items()):
+    if (callable(_job) and not _name.startswith("_") and getattr(_job, "__module__", None) == __name__
+            and _name not in ("warehouse", "write_staging")):
+        globals()[_name] = _with_work_folder(_job)

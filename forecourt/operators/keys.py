@@ -23,7 +23,8 @@ def assign_dense_keys(df: DataFrame, key: str, start: int = 1,
     With ``order_by`` the keys follow that order (NULLs first, binary string
     order); otherwise the order is unspecified but stable for the returned
     DataFrame.  ``start`` lets new members continue after existing keys.
-    The result is checkpointed, so later actions reuse the same keys.
+    The input is materialised first, so every evaluation of the result
+    gives the same keys.
     """
     if order_by:
         parts = num_partitions or max(1, df.rdd.getNumPartitions())
@@ -43,5 +44,4 @@ def assign_dense_keys(df: DataFrame, key: str, start: int = 1,
                    .withColumn(key, (F.col("_start") + F.col("_offset")
                                      + F.col("_pos") - F.col("_first")).cast("long"))
                    .drop("_pid", "_pos", "_first", "_offset", "_start"))
-    cols = [key] + [c for c in fixed.columns]
-    return keyed.select(*cols).checkpoint(eager=True)
+    return keyed.select(key, *fixed.columns)

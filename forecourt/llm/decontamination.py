@@ -56,8 +56,10 @@ def candidate_places(documents: DataFrame, windows: DataFrame) -> DataFrame:
     shortest = windows.agg(F.min(F.size("phrase"))).first()[0]
     width = min(2, shortest or 2)
     texts = documents.select("row_key", words(F.col("text")).alias("words"))
-    in_documents = texts.select("row_key", F.size("words").alias("n_words"),
-                                F.posexplode(shingles(F.col("words"), width)).alias("at", "shingle"))
+    # The array of words must not be needed beyond this step, or every shingle's row would carry it.
+    # An outer explode keeps the optimizer from testing the array's size first, by making it again.
+    narrow = texts.select("row_key", F.size("words").alias("n_words"), shingles(F.col("words"), width).alias("shingles"))
+    in_documents = narrow.select("row_key", "n_words", F.posexplode_outer("shingles").alias("at", "shingle"))
     in_windows = windows.select("*", F.posexplode(shingles(F.col("phrase"), width)).alias("offset", "shingle"))
     known = bounded_broadcast(materialize(in_windows.select("shingle").distinct(), "benchmark_shingles"))
     frequency = materialize(in_documents.join(known, "shingle").groupBy("shingle")

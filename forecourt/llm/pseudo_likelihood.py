@@ -59,8 +59,9 @@ def build_vocabulary(documents: DataFrame) -> Vocabulary:
 
     Number 0 is left unused, so that a missing word can be told apart.
     """
-    counts = materialize(documents.select(F.explode(words(F.col("text"))).alias("word"))
-                                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_counts")
+    # With an inner explode the optimizer would extract the words twice, first to see if there are any.
+    counts = materialize(documents.select(F.explode_outer(words(F.col("text"))).alias("word"))
+                                  .where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_counts")
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
     numbers = {row["word"].encode(): i + 1 for i, row in enumerate(top)}
     rare_class = F.least(F.octet_length("word"), F.lit(RARE_CLASSES)) - 1

@@ -150,8 +150,9 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     """
     key = F.sha2(F.concat_ws("|", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"), 256)
     found = documents.select(key.alias("text_key"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("all"))
-    mentions = materialize(found.where(F.size("all") > 0)
-                                .select("text_key", F.posexplode("all").alias("at", "entity")), "mentions")
+    # With an inner explode the optimizer would search every text twice, first to see if it has any.
+    mentions = materialize(found.select("text_key", F.posexplode_outer("all").alias("at", "entity"))
+                                .where("entity is not null"), "mentions")
     kind = entity_kind(F.col("entity"))
     is_female = F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\b")
     spellings = materialize(

@@ -60,9 +60,16 @@ def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOCHS, alpha: float = 1.0,
+def unpack(at: bytes, n: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets and values of a text's features, with a constant one at the end."""
+    counts = np.frombuffer(n, np.int32)
+    return (np.append(np.frombuffer(at, np.int32), 1 << BITS),
+            np.append(SCALE * counts / max(1, counts.sum()), 1.0))
+
+
+def train(examples: list[tuple[bytes, bytes, int]], epochs: int = EPOCHS, alpha: float = 1.0,
           beta: float = 1.0, l1: float = 0.02, l2: float = 0.1) -> np.ndarray:
-    """Weights from ``(buckets, values, label)``; the last weight is the bias."""
+    """Weights from texts' packed buckets and counts and their labels; the last weight is the bias."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -72,7 +79,8 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = EPOC
     rng = np.random.default_rng(0)
     for _ in range(epochs):
         for i in rng.permutation(len(examples)):
-            at, x, label = examples[i]
+            *features, label = examples[i]
+            at, x = unpack(*features)
             w = weights(at)
             gradient = (sigmoid(float(w @ x)) - label) * x
             z[at] += gradient - (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / alpha * w
@@ -90,19 +98,18 @@ def learn_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
     sample = (labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
                     .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
 
-    @pandas_udf("at array<int>, n array<int>")
+    @pandas_udf("at binary, n binary")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = TokenHashes()
         for texts in batches:
-            yield pd.DataFrame([np.unique(buckets(t, hashes), return_counts=True) for t in texts], columns=["at", "n"])
+            found = (np.unique(buckets(t, hashes), return_counts=True) for t in texts)
+            yield pd.DataFrame([(at.tobytes(), n.astype(np.int32).tobytes()) for at, n in found], columns=["at", "n"])
 
     # The sample has at most ``rows`` rows of two numbers.
     found = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                      .select("doc_id", "quality", counted("text").alias("f")).select("doc_id", "quality", "f.*")).toPandas()
-    found = found.sort_values(["doc_id", "quality"], kind="stable")
-    examples = [(np.append(np.asarray(at, np.int64), 1 << BITS),
-                 np.append(SCALE * np.asarray(n, float) / max(1, np.sum(n)), 1.0), int(q))
-                for at, n, q in zip(found["at"], found["n"], found["quality"])]
+                      .select("doc_id", "quality", counted("text").alias("f")).select("doc_id", "quality", "f.*").collect())
+    examples = [(bytes(r["at"]), bytes(r["n"]), r["quality"])
+                for r in sorted(found, key=lambda r: (r["doc_id"], r["quality"], r["at"]))]
     return train(examples)
 
 

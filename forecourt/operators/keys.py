@@ -27,8 +27,9 @@ def assign_dense_keys(df: DataFrame, key: str, start: int = 1,
     gives the same keys.
     """
     if order_by:
-        parts = num_partitions or max(1, df.rdd.getNumPartitions())
-        df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+        ranged = (df.repartitionByRange(num_partitions, *order_by) if num_partitions
+                  else df.repartitionByRange(*order_by))
+        df = ranged.sortWithinPartitions(*order_by)
     fixed = df.checkpoint(eager=True)
     tagged = (fixed.withColumn("_pid", F.spark_partition_id())
                    .withColumn("_pos", F.monotonically_increasing_id()))

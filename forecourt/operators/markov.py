@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import checked_broadcast
 
 DAMPING = 0.85
 TOLERANCE = 1e-9
@@ -39,7 +38,7 @@ def stationary_shares(states: DataFrame, transitions: DataFrame, damping: float
              .unionByName(nodes.select(F.col("state").alias("src"), F.col("state").alias("dst"),
                                        F.lit(0.0).alias("w")))
              .checkpoint(eager=True))
-    edges = checked_broadcast(edges)
+    edges = edges
     x = nodes.select("state", F.lit(1.0).alias("x")).checkpoint(eager=True)
     everyone = Window.partitionBy()
     steps = 0
@@ -56,7 +55,9 @@ def stationary_shares(states: DataFrame, transitions: DataFrame, damping: float
                           (F.col("_p") / F.sum("_p").over(everyone)).alias("_p"))
                   .agg(F.max(F.abs(F.col("_s") - F.col("_p")) / F.col("_s")).alias("d"))
                   .first()["d"])
-        if delta is not None and delta < tolerance:
+        if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"shares did not settle within {max_steps} steps")
     total = F.sum("x").over(Window.partitionBy())
     return x.select("state", (F.col("x") / total).alias("share"))

@@ -16,36 +16,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import money
-from forecourt.operators.joins import checked_broadcast
 from forecourt.operators.markov import stationary_shares
 from forecourt.operators.quantiles import approx_quantiles
 from forecourt.operators.sequence import previous_in_order
 
 CUSTOMER = ["person_name", "phone"]
 
-# Relative standard deviation of the distinct-count sketch.  The job promises
-# 5 %; at 1 % that is five standard deviations.
-SKETCH_RSD = 0.01
-# Below this estimated count a brand's buyers are counted exactly.
-EXACT_BELOW = 1000
+# Base-2 logarithm of the entries a distinct-count sketch keeps.  Up to that
+# many buyers are counted exactly; beyond, the standard error is below 1 %.
+SKETCH_LOG_ENTRIES = 14
 
 
 def approx_distinct_buyers_by_brand(sales: DataFrame) -> DataFrame:
-    """Distinct buyers per brand from a HyperLogLog++ sketch.
+    """Distinct buyers per brand from a theta sketch, in one pass.
 
-    Brands whose estimate is small are recounted exactly (their distinct
-    buyer pairs are few by definition), so small counts are always exact.
+    A sketch that is not yet full holds every buyer, so small counts are exact.
     """
-    buyer = F.xxhash64("person_name", "phone")
-    est = sales.groupBy("brand").agg(F.count(F.lit(1)).alias("sales"),
-                                     F.approx_count_distinct(buyer, SKETCH_RSD).alias("_est"))
-    est = est.checkpoint(eager=True)
-    small = checked_broadcast(est.where(F.col("_est") < EXACT_BELOW).select("brand"))
-    exact = (sales.join(small, "brand", "left_semi")
-                  .select("brand", *CUSTOMER).distinct()
-                  .groupBy("brand").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "brand", "left")
-               .select("brand", "sales", F.coalesce("_exact", "_est").cast("long").alias("buyers_est")))
+    buyers = F.theta_sketch_agg(F.xxhash64("person_name", "phone"), SKETCH_LOG_ENTRIES)
+    return sales.groupBy("brand").agg(F.count(F.lit(1)).alias("sales"),
+                                      F.theta_sketch_estimate(buyers).cast("long").alias("buyers_est"))
 
 
 def approx_price_quantiles_by_brand(sales: DataFrame) -> DataFrame:
@@ -117,7 +106,7 @@ def fit_price_trend(train: DataFrame, group: str) -> DataFrame:
 
 
 def list_price_model(sales: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
-    """Predict list prices of sales from ``cutoff`` on, trained on earlier sales.
+    """Predict list prices of the year from ``cutoff`` on, trained on earlier sales.
 
     Each model gets its own log-linear price trend; a model with too little
     spread in time borrows the pooled slope, a model never seen before the
@@ -126,7 +115,7 @@ def list_price_model(sales: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1)) ->
     """
     sales = sales.select("id", "model", "brand", "date", "price").checkpoint(eager=True)
     train = sales.where(F.col("date") < F.lit(cutoff))
-    test = sales.where(F.col("date") >= F.lit(cutoff))
+    test = sales.where((F.col("date") >= F.lit(cutoff)) & (F.col("date") < F.add_months(F.lit(cutoff), 12)))
     per_model = fit_price_trend(train, "model").checkpoint(eager=True)
     pooled = per_model.agg((F.sum("vty") / F.sum("vtt")).alias("b")).first()["b"] or 0.0
     models = per_model.select(
@@ -143,8 +132,8 @@ def list_price_model(sales: DataFrame, cutoff: dt.date = dt.date(2024, 1, 1)) ->
         F.col("_ybar") + F.col("_b") * (t - F.col("_tbar")),
         F.col("_bybar") + F.lit(pooled) * (t - F.col("_btbar")),
         F.lit(overall["y"] or 0.0) + F.lit(pooled) * (t - F.lit(overall["t"] or 0.0)))
-    return (test.join(checked_broadcast(models), "model", "left")
-                .join(checked_broadcast(per_brand), "brand", "left")
+    return (test.join(models, "model", "left")
+                .join(per_brand, "brand", "left")
                 .select("id", F.exp(level).alias("predicted")))
 
 
@@ -190,12 +179,18 @@ def customer_segments(sales: DataFrame) -> DataFrame:
 
 # -- demand forecast ---------------------------------------------------------------------
 
+# Units of last year's sales that the market's growth counts for in a model's.
+GROWTH_PRIOR = 20
+
+
 def monthly_demand_forecast(sales: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Next year's monthly units per model: last year's volume, trend and seasonality.
 
     For each model: the units of the last year with sales, times its growth
-    against the year before (clamped to 0.5-2), spread over the months by
-    the model's seasonal profile, smoothed toward the profile of all sales.
+    against the year before, spread over the months by
+    the model's seasonal profile, smoothed toward the profile of all sales.  A model's growth is drawn toward that of all
+    sales by as much as ``GROWTH_PRIOR`` more units would, so a few sales more
+    or less don't pass for a trend while a large model keeps its own.
     """
     monthly = sales.groupBy("model", "year", F.month("date").alias("m")).agg(
         F.count(F.lit(1)).alias("units")).checkpoint(eager=True)
@@ -207,12 +202,13 @@ def monthly_demand_forecast(sales: DataFrame, smoothing: float = 1.0) -> DataFra
         F.sum(F.when(F.col("year") == last_year, F.col("units")).otherwise(0)).alias("_last"),
         F.sum(F.when(F.col("year") == last_year - 1, F.col("units")).otherwise(0)).alias("_prev"),
         F.sum("units").alias("_all"))
-    growth = F.when(F.col("_prev") > 0, F.least(F.lit(2.0), F.greatest(
-        F.lit(0.5), F.col("_last") / F.col("_prev")))).otherwise(F.lit(1.0))
+    everyone = Window.partitionBy()
+    market = F.coalesce(F.try_divide(F.sum("_last").over(everyone), F.sum("_prev").over(everyone)), F.lit(1.0))
+    yearly = yearly.withColumn("_growth", (F.col("_last") + GROWTH_PRIOR * market) / (F.col("_prev") + GROWTH_PRIOR))
     overall = monthly.groupBy("m").agg(F.sum("units").alias("_mu"))
     overall = overall.select("m", (F.col("_mu") / F.sum("_mu").over(Window.partitionBy())).alias("_g"))
     per_model = monthly.groupBy("model", "m").agg(F.sum("units").alias("_u"))
-    grid = yearly.select("model", "_last", "_all", growth.alias("_growth"),
+    grid = yearly.select("model", "_last", "_all", "_growth",
                          F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"))
     profile = (grid.join(per_model, ["model", "m"], "left").join(F.broadcast(overall), "m", "left")
                    .select("model", "m", "_last", "_growth",

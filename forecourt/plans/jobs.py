@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
 from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, estimates,
-                             incremental, marts, reports, run_all)
+                             history, incremental, marts, reports, run_all)
 from forecourt.session import default_warehouse, new_run_dir, work_root
 from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed,
                                       read_removals)
@@ -464,6 +464,31 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plan.quarantine_summary(current)
 
 
+# -- history and audits ---------------------------------------------------------
+
+def staging_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each sale with its validity span, written as a table."""
+    wh = warehouse(spark)
+    version = wh.publish("history", [("sales", history.staging_history(read_feed(spark, folder)), None)])
+    return wh.read("history", "sales", version)
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return history.month_close_restatement(read_feed(spark, folder))
+
+
+def price_index_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly list-price index per origin over the models of the priced-car model."""
+    origins = _priced(spark, folder).loadable_brands.select(F.col("brand_name").alias("model"), "origin")
+    return history.price_index_by_origin(_sales(spark, folder), origins)
+
+
+def catalog_audit(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Cars and colours that no sale of the last ``months`` months has used."""
+    model = _priced(spark, folder)
+    return history.catalog_audit(model.loaded, model.base, months)
+
+
 def _with_work_folder(job):
     """Make sure the session has its shared work folder before the job runs.
 

@@ -13,9 +13,9 @@ with two different origins are quarantined.  Facts refer to dimensions by
 their whole natural grain (null-safe on consumption), so every loaded raw
 sale gives exactly one fact.  Dimensions get dense surrogate keys.
 
-Dimensions that are counted to be small are broadcast into the fact joins;
-larger ones (customers, cars) stay shuffle joins, where adaptive execution
-splits a skewed key.
+Every keyed dimension is written once and read back.  Its stored size is
+then known, so Spark itself broadcasts the small ones into the fact joins
+and shuffles for the others, splitting a skewed key.
 """
 
 from __future__ import annotations
@@ -28,36 +28,34 @@ from pyspark.sql import functions as F
 from forecourt.functions import money
 from forecourt.operators.integrity import (ForeignKey, TableSpec, assert_no_violations,
                                            check_table)
-from forecourt.operators.joins import checked_broadcast
 from forecourt.operators.keys import assign_dense_keys
+from forecourt.operators.materialize import materialize
 from forecourt.plans import feed as feed_plan
 from forecourt.sources.warehouse import Warehouse, new_version
 
 # -- table specifications ----------------------------------------------------
+# Text limits are those that validation applies to rows, so every valid row loads.
 
 COUNTRIES = TableSpec(
     "countries", (("country_id", "bigint"), ("country_name", "string")),
-    primary_key=("country_id",), unique=(("country_name",),), not_null=("country_id",),
-    max_length={"country_name": 50})
+    primary_key=("country_id",), unique=(("country_name",),), not_null=("country_id",))
 BRANDS_A = TableSpec(
     "brands", (("brand_id", "bigint"), ("brand_name", "string"), ("country_id", "bigint")),
     primary_key=("brand_id",), unique=(("brand_name",),), not_null=("brand_id", "brand_name"),
-    max_length={"brand_name": 50},
     foreign_keys=(ForeignKey(("country_id",), "countries", ("country_id",)),))
 MODELS_A = TableSpec(
     "models", (("model_id", "bigint"), ("model_name", "string"), ("brand_id", "bigint"),
                ("gasoline_consumption", "decimal(18,2)")),
     primary_key=("model_id",), not_null=("model_id", "model_name", "brand_id"),
-    max_length={"model_name": 50},
     foreign_keys=(ForeignKey(("brand_id",), "brands", ("brand_id",)),))
 COLORS = TableSpec(
     "colors", (("color_id", "bigint"), ("color_name", "string")),
     primary_key=("color_id",), unique=(("color_name",),), not_null=("color_id", "color_name"),
-    max_length={"color_name": 30})
+    max_length={"color_name": feed_plan.MAX_COLOUR})
 CUSTOMERS = TableSpec(
     "customers", (("customer_id", "bigint"), ("person_name", "string"), ("phone", "string")),
     primary_key=("customer_id",), not_null=("customer_id", "person_name", "phone"),
-    max_length={"person_name": 100, "phone": 50})
+    max_length={"person_name": feed_plan.MAX_PERSON_NAME, "phone": feed_plan.MAX_PHONE})
 SALES_A = TableSpec(
     "sales", (("sale_id", "bigint"), ("model_id", "bigint"), ("color_id", "bigint"),
               ("customer_id", "bigint"), ("price", "decimal(18,2)"), ("sale_date", "date"),
@@ -71,7 +69,7 @@ SALES_A = TableSpec(
 BRANDS_B = TableSpec(
     "brands", (("brand_id", "bigint"), ("brand_name", "string"), ("origin", "string")),
     primary_key=("brand_id",), unique=(("brand_name",),), not_null=("brand_id", "brand_name"),
-    max_length={"brand_name": 50, "origin": 50})
+    max_length={"brand_name": feed_plan.MAX_BRAND_MODEL})
 CARS_B = TableSpec(
     "cars", (("car_id", "bigint"), ("brand_id", "bigint"),
              ("gasoline_consumption", "decimal(18,2)"), ("price", "decimal(18,2)")),
@@ -114,6 +112,11 @@ def origin_status(base: DataFrame, brand_col: str) -> DataFrame:
                         (F.col("_lo") != F.col("_hi")).alias("conflict")))
 
 
+def keyed_dimension(members: DataFrame, key: str) -> DataFrame:
+    """``members`` with a dense key, written once."""
+    return materialize(assign_dense_keys(members, key), f"dimension_{key}")
+
+
 class _Model:
     """Shared pieces: the valid base rows, brand status and shared dimensions."""
 
@@ -124,12 +127,11 @@ class _Model:
 
     @cached_property
     def status(self) -> DataFrame:
-        return origin_status(self.base, self.brand_col).checkpoint(eager=True)
+        return materialize(origin_status(self.base, self.brand_col), "brand_status")
 
     @cached_property
     def loadable_brands(self) -> DataFrame:
-        return checked_broadcast(self.status.where(~F.coalesce("conflict", F.lit(False)))
-                                 .select("brand_name", "origin"))
+        return self.status.where(~F.coalesce("conflict", F.lit(False))).select("brand_name", "origin")
 
     @cached_property
     def loaded(self) -> DataFrame:
@@ -139,7 +141,7 @@ class _Model:
 
     def quarantine(self, violations: DataFrame) -> DataFrame:
         """Rule violations plus valid rows of brands with conflicting origins."""
-        conflicted = checked_broadcast(self.status.where(F.col("conflict")).select("brand_name"))
+        conflicted = self.status.where(F.col("conflict")).select("brand_name")
         held = (self.base.join(conflicted.withColumnRenamed("brand_name", self.brand_col),
                                self.brand_col, "left_semi")
                     .select("id", F.lit("brand_origin_conflict").alias("rule")))
@@ -147,11 +149,11 @@ class _Model:
 
     @cached_property
     def colors(self) -> DataFrame:
-        return assign_dense_keys(self.base.select("color_name").distinct(), "color_id")
+        return keyed_dimension(self.base.select("color_name").distinct(), "color_id")
 
     @cached_property
     def customers(self) -> DataFrame:
-        return assign_dense_keys(self.base.select("person_name", "phone").distinct(),
+        return keyed_dimension(self.base.select("person_name", "phone").distinct(),
                                  "customer_id")
 
 
@@ -163,43 +165,43 @@ class SnowflakeModel(_Model):
     @cached_property
     def countries(self) -> DataFrame:
         origins = self.loadable_brands.select(F.col("origin").alias("country_name")).distinct()
-        return assign_dense_keys(origins, "country_id")
+        return keyed_dimension(origins, "country_id")
 
     @cached_property
     def brands(self) -> DataFrame:
-        named = assign_dense_keys(self.loadable_brands, "brand_id")
-        countries = checked_broadcast(self.countries)
-        return (named.join(countries, named["origin"] == countries["country_name"], "left")
-                     .select("brand_id", "brand_name", "country_id"))
+        named = keyed_dimension(self.loadable_brands, "brand_id")
+        countries = self.countries
+        return materialize(named.join(countries, named["origin"] == countries["country_name"], "left")
+                           .select("brand_id", "brand_name", "country_id"), "dimension_brands")
 
     @cached_property
     def models(self) -> DataFrame:
         grain = (self.loaded.select(F.col("model_a").alias("model_name"),
                                     F.col("brand_a").alias("brand_name"),
                                     "gasoline_consumption").distinct())
-        keyed = assign_dense_keys(grain, "model_id")
-        brands = checked_broadcast(self.brands.select("brand_id", "brand_name"))
-        return keyed.join(brands, "brand_name").select(
-            "model_id", "model_name", "brand_id", "gasoline_consumption")
+        keyed = keyed_dimension(grain, "model_id")
+        brands = self.brands.select("brand_id", "brand_name")
+        return materialize(keyed.join(brands, "brand_name").select(
+            "model_id", "model_name", "brand_id", "gasoline_consumption"), "dimension_models")
 
     @cached_property
     def model_lookup(self) -> DataFrame:
-        brands = checked_broadcast(self.brands.select("brand_id", "brand_name"))
+        brands = self.brands.select("brand_id", "brand_name")
         return self.models.join(brands, "brand_id").select(
             "model_id", "model_name", "brand_name", "gasoline_consumption")
 
     @cached_property
     def sales(self) -> DataFrame:
-        models = checked_broadcast(self.model_lookup.select(
+        models = self.model_lookup.select(
             "model_id", F.col("model_name").alias("_model"), F.col("brand_name").alias("_brand"),
-            F.col("gasoline_consumption").alias("_consumption")))
+            F.col("gasoline_consumption").alias("_consumption"))
         with_model = self.loaded.join(
             models,
             (F.col("model_a") == F.col("_model")) & (F.col("brand_a") == F.col("_brand"))
             & F.col("gasoline_consumption").eqNullSafe(F.col("_consumption")),
             "left")
-        facts = (with_model.join(checked_broadcast(self.colors), "color_name", "left")
-                           .join(checked_broadcast(self.customers), ["person_name", "phone"], "left"))
+        facts = (with_model.join(self.colors, "color_name", "left")
+                           .join(self.customers, ["person_name", "phone"], "left"))
         return facts.select(
             F.col("id").alias("sale_id"), "model_id", "color_id", "customer_id",
             "price", F.col("date").alias("sale_date"),
@@ -234,10 +236,10 @@ class SnowflakeModel(_Model):
 def show_sales_a(sales: DataFrame, models: DataFrame, brands: DataFrame, colors: DataFrame,
                  customers: DataFrame) -> DataFrame:
     """The snowflake fact joined back to its dimensions' natural values."""
-    model_names = models.join(checked_broadcast(brands.select("brand_id", "brand_name")), "brand_id")
-    return (sales.join(checked_broadcast(model_names), "model_id")
-                 .join(checked_broadcast(colors), "color_id")
-                 .join(checked_broadcast(customers), "customer_id")
+    model_names = models.join(brands.select("brand_id", "brand_name"), "brand_id")
+    return (sales.join(model_names, "model_id")
+                 .join(colors, "color_id")
+                 .join(customers, "customer_id")
                  .select("sale_id", "brand_name", "model_name", "gasoline_consumption",
                          "color_name", "person_name", "phone", "price", "sale_date", "discount"))
 
@@ -249,38 +251,38 @@ class PricedCarModel(_Model):
 
     @cached_property
     def brands(self) -> DataFrame:
-        return assign_dense_keys(self.loadable_brands, "brand_id").select(
+        return keyed_dimension(self.loadable_brands, "brand_id").select(
             "brand_id", "brand_name", "origin")
 
     @cached_property
     def cars(self) -> DataFrame:
         grain = self.loaded.select(F.col("brand_model_b").alias("brand_name"),
                                    "gasoline_consumption", "price").distinct()
-        keyed = assign_dense_keys(grain, "car_id")
-        brands = checked_broadcast(self.brands.select("brand_id", "brand_name"))
-        return keyed.join(brands, "brand_name").select(
-            "car_id", "brand_id", "gasoline_consumption", "price")
+        keyed = keyed_dimension(grain, "car_id")
+        brands = self.brands.select("brand_id", "brand_name")
+        return materialize(keyed.join(brands, "brand_name").select(
+            "car_id", "brand_id", "gasoline_consumption", "price"), "dimension_cars")
 
     @cached_property
     def car_lookup(self) -> DataFrame:
-        brands = checked_broadcast(self.brands.select("brand_id", "brand_name"))
+        brands = self.brands.select("brand_id", "brand_name")
         return self.cars.join(brands, "brand_id").select(
-            "car_id", "brand_name", "gasoline_consumption", "price").checkpoint(eager=True)
+            "car_id", "brand_name", "gasoline_consumption", "price")
 
     @cached_property
     def resolved(self) -> DataFrame:
         """Loaded rows with their car, colour and customer keys."""
-        cars = checked_broadcast(self.car_lookup.select(
+        cars = self.car_lookup.select(
             "car_id", F.col("brand_name").alias("_brand"),
-            F.col("gasoline_consumption").alias("_consumption"), F.col("price").alias("_price")))
+            F.col("gasoline_consumption").alias("_consumption"), F.col("price").alias("_price"))
         with_car = self.loaded.join(
             cars,
             (F.col("brand_model_b") == F.col("_brand"))
             & F.col("gasoline_consumption").eqNullSafe(F.col("_consumption"))
             & (F.col("price") == F.col("_price")),
             "left")
-        return (with_car.join(checked_broadcast(self.colors), "color_name", "left")
-                        .join(checked_broadcast(self.customers), ["person_name", "phone"], "left")
+        return (with_car.join(self.colors, "color_name", "left")
+                        .join(self.customers, ["person_name", "phone"], "left")
                         .select("id", "car_id", "color_id", "customer_id", "date", "discount")
                         .checkpoint(eager=True))
 
@@ -321,9 +323,9 @@ class PricedCarModel(_Model):
 def show_sales_b(sales: DataFrame, cars: DataFrame, brands: DataFrame,
                  customers: DataFrame) -> DataFrame:
     """The priced-car fact joined back to car and customer natural values."""
-    car_names = cars.join(checked_broadcast(brands.select("brand_id", "brand_name")), "brand_id")
-    return (sales.join(checked_broadcast(car_names), "car_id")
-                 .join(checked_broadcast(customers), "customer_id")
+    car_names = cars.join(brands.select("brand_id", "brand_name"), "brand_id")
+    return (sales.join(car_names, "car_id")
+                 .join(customers, "customer_id")
                  .select("sale_id", "brand_name", "gasoline_consumption", "price",
                          "person_name", "phone", "sale_date", "discount"))
 
@@ -331,9 +333,9 @@ def show_sales_b(sales: DataFrame, cars: DataFrame, brands: DataFrame,
 def show_car_colors(car_colors: DataFrame, cars: DataFrame, brands: DataFrame,
                     colors: DataFrame) -> DataFrame:
     """The bridge with the car's natural values and the colour name."""
-    car_names = cars.join(checked_broadcast(brands.select("brand_id", "brand_name")), "brand_id")
-    return (car_colors.join(checked_broadcast(car_names), "car_id")
-                      .join(checked_broadcast(colors), "color_id")
+    car_names = cars.join(brands.select("brand_id", "brand_name"), "brand_id")
+    return (car_colors.join(car_names, "car_id")
+                      .join(colors, "color_id")
                       .select("brand_name", "gasoline_consumption", "price", "color_name"))
 
 

@@ -23,7 +23,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +42,20 @@ def new_version() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if it doesn't exist.
+
+    Any other failure is raised: taking it for "nothing there yet" would
+    silently start a history anew.
+    """
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Warehouse:
     """Versioned Parquet tables grouped in namespaces under one root folder."""
 
@@ -118,11 +133,7 @@ class Warehouse:
         return version
 
     def _commit_log(self, namespace: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(
-                f"{self.namespace_path(namespace)}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark.read.schema(COMMIT_SCHEMA), f"{self.namespace_path(namespace)}/_commits")
 
     def current_version(self, namespace: str) -> str | None:
         """The newest committed version, or None before the first commit."""

@@ -1,5 +1,6 @@
 """Estimates checked against exact answers and their stated error bounds."""
 
+import datetime as dt
 import math
 from statistics import median
 
@@ -62,3 +63,16 @@ def test_list_price_model_quality(sales):
     assert joined
     assert median(abs(r["predicted"] - float(r["price"])) / float(r["price"]) for r in joined) <= 0.05
     assert pred.count() == sales.where(F.year("date") == 2024).count()
+
+
+def test_forecast_follows_a_large_models_own_growth(spark):
+    """Made-up sales: one model triples from 200 to 600, a market of others stays level."""
+    def year_of(model, year, n):
+        return [(model, year, dt.date(year, i % 12 + 1, 1)) for i in range(n)]
+
+    rows = year_of("up", 2022, 200) + year_of("up", 2023, 600)
+    rows += year_of("level", 2022, 4000) + year_of("level", 2023, 4000) + year_of("tiny", 2022, 1) + year_of("tiny", 2023, 3)
+    sales = spark.createDataFrame(rows, "model string, year int, date date")
+    units = {r["model"]: r["u"] for r in estimates.monthly_demand_forecast(sales).groupBy("model")
+             .agg(F.sum("forecast_units").alias("u")).collect()}
+    assert 1600 < units["up"] <= 1800 and 3900 < units["level"] < 4100 and 3 <= units["tiny"] < 4

@@ -146,6 +146,8 @@ def test_stationary_shares_match_power_iteration(spark):
     got = {r["state"]: r["share"] for r in stationary_shares(st, tr).collect()}
     for s in states:
         assert got[s] == pytest.approx(x[idx[s]], rel=1e-7)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        stationary_shares(st, tr, max_steps=10)
 
 
 def test_integrity_checks(spark):

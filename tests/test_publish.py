@@ -1,14 +1,17 @@
 """Archive reruns, the all-reports entry point and versioned publishing."""
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from forecourt.plans import archive, jobs
+from forecourt.plans import archive, jobs, marts
 from forecourt.plans import feed as feed_plan
 from forecourt.session import new_run_dir
 from forecourt.sources.tables import FEED_COLUMNS, read_feed
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, read_if_present
 from forecourt.sql import oracle_queries
+from tests import golden
 from tests.compare import register_tables
 from tests.conftest import data_dir
 
@@ -30,6 +33,37 @@ def test_archive_rewrites_only_changed_partitions(spark, sf0001):
     assert back.select("id").distinct().count() == valid.count()
 
 
+def test_a_month_that_loses_its_only_sale_is_emptied(spark):
+    feed = golden.feed(spark).checkpoint(eager=True)
+    target = new_run_dir(spark, "archive-test")
+    archive.archive_by_month(feed, target)
+    moved = feed.withColumn("date", F.when(F.col("id") == 6, F.lit("2022-02-11").cast("date")).otherwise(F.col("date")))
+    archive.archive_by_month(moved, target)
+    back = [(r["id"], r["date"]) for r in spark.read.parquet(target).collect()]
+    assert sorted(back) == sorted((r["id"], r["date"]) for r in moved.collect())
+
+
+def test_every_valid_row_loads_whatever_its_texts(spark):
+    rows = [list(r) for r in golden.ROWS]
+    rows[5][8] = "An origin of more than fifty characters, as a dealer once typed it"
+    rows[4][1] = "Volt " + "m" * 40 + ",pale sky blue"
+    rows[3][1] = "b" * 50 + ", white"
+    rows[3][8] = None
+    feed = golden.feed(spark, [tuple(r) for r in rows])
+    base = marts.valid_base(feed_plan.current_rows(feed)).checkpoint(eager=True)
+    for name, model in (("a", marts.SnowflakeModel(base)), ("b", marts.PricedCarModel(base))):
+        wh = Warehouse(spark, new_run_dir(spark, "wh-test"))
+        _, counts = marts.build_and_publish(model, wh, f"long_texts_{name}", feed_plan.violations(feed))
+        assert {r["table_name"]: r["row_count"] for r in counts.collect()}["sales"] == len(rows)
+
+
+def test_only_a_missing_path_means_nothing_was_written_yet(spark, tmp_path):
+    assert read_if_present(spark.read, str(tmp_path / "none")) is None
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(AnalysisException):
+        read_if_present(spark.read, str(tmp_path / "empty"))
+
+
 def test_run_all_counts_match_each_report(spark):
     folder = data_dir("odd")
     counts = {r["report_name"]: r["row_count"] for r in jobs.run_all_reports(spark, folder).collect()}

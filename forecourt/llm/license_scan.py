@@ -66,7 +66,7 @@ class LicenseFinder:
         self.seeds.make_automaton()
 
     def find(self, words: list[bytes]) -> list[Span]:
-        """All exact phrases and the fuzzy notices, each by its first place in the text's order."""
+        """All exact phrases, then all notices within their edit bounds."""
         # One character for each byte: the patterns are ASCII, and offsets stay simple.
         text = f" {b' '.join(words).decode('latin-1')} "
         found = []
@@ -89,9 +89,10 @@ class LicenseFinder:
                 if match:
                     done[n] = match.end()
                     wrong = sum(match.fuzzy_counts)
-                    first = text.count(" ", 0, match.start() + 1) - 1 + (text[match.start()] == " ") * 0
-                    found.append(Span(label, False, max(first, 0), max(text.count(" ", 0, match.end()) - 1, 0),
-                                      wrong, 1 - wrong / len(notice)))
+                    # A word's number is the count of spaces up to it, less the one before the text.
+                    first = max(0, text.count(" ", 0, match.start() + 1) - 1)
+                    last = max(first, text.count(" ", 0, match.end() - 1) - 1)
+                    found.append(Span(label, False, first, last, wrong, 1 - wrong / len(notice)))
         return found
 
 

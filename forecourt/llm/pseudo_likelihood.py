@@ -37,7 +37,7 @@ OUTSIDE = GRID * GRID
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 BATCH = 4_096
-RATE = 0.5
+RATE = 0.1
 SHAPES = {"context": (len(OFFSETS), OUTSIDE + 1, HIDDEN), "hidden": (HIDDEN,), "digit": (GRID, HIDDEN),
           "first": (HIDDEN, GRID), "first_bias": (GRID,), "second": (HIDDEN, GRID), "second_bias": (GRID,)}
 
@@ -128,7 +128,7 @@ def train_step(net: dict[str, np.ndarray], context: list[np.ndarray], target: np
     for name, g in gradients.items():
         g = g / len(target)
         squares[name] += g ** 2
-        net[name] -= RATE * 0.2 * g / (np.sqrt(squares[name]) + 1e-6)
+        net[name] -= RATE * g / (np.sqrt(squares[name]) + 1e-6)
 
 
 def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -175,9 +175,9 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.
 def text_log_likelihood(net: dict[str, np.ndarray], vocabulary: Vocabulary, numbers: np.ndarray) -> float:
     """Sum of the log probabilities of a text's words, each given its neighbours."""
     context, total = windows(numbers), 0.0
-    for at in range(0, len(numbers), 16 * BATCH):
-        target = numbers[at:at + 16 * BATCH]
-        total += float(log_probabilities(net, [c[at:at + 16 * BATCH] for c in context], target).sum(dtype=np.float64))
+    for at in range(0, len(numbers), BATCH):
+        target = numbers[at:at + BATCH]
+        total += float(log_probabilities(net, [c[at:at + BATCH] for c in context], target).sum(dtype=np.float64))
     rare = numbers[numbers >= VOCABULARY] - VOCABULARY
     return total - float(np.log(vocabulary.rare_types)[rare].sum())
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, estimates,
-                             history, incremental, marts, reports, run_all)
+from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, enriched, erasure,
+                             estimates, export_files, history, incremental, marts, reports, run_all)
 from forecourt.session import default_warehouse, new_run_dir, work_root
-from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes, read_feed,
-                                      read_removals)
+from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes,
+                                      read_erasure_requests, read_feed, read_removals)
 from forecourt.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
@@ -489,6 +489,35 @@ def catalog_audit(spark: SparkSession, folder: str, months: int = 12) -> DataFra
     return history.catalog_audit(model.loaded, model.base, months)
 
 
+# -- exports, erasure and the wide table ------------------------------------------
+
+def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales as a new folder of CSV files in the dealers' format, read back from it."""
+    path = new_run_dir(spark, "exports/sales")
+    export_files.write_export(_current(spark, folder), path)
+    return export_files.read_export(spark, path)
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase people who ask for it from the feed, write it and both models anew; show staging."""
+    wh = warehouse(spark)
+    cleaned = erasure.erase_customers(read_feed(spark, folder), read_erasure_requests(spark, folder))
+    version = wh.publish("erased_feed", [("sales", cleaned, None)])
+    staged = write_staging(spark, feed_plan.current_rows(wh.read("erased_feed", "sales", version)))
+    violations = feed_plan.violations(staged)
+    for model, namespace in ((marts.SnowflakeModel, "mart_a"), (marts.PricedCarModel, "mart_b")):
+        marts.build_and_publish(model(marts.valid_base(staged)), wh, namespace, violations)
+    return staged
+
+
+def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid sale with its car, buyer and place in the buyer's history, written as a table."""
+    wh = warehouse(spark)
+    wide = enriched.enriched_sales(_sales(spark, folder), read_dial_codes(spark, folder))
+    version = wh.publish("analytics", [("enriched_sales", wide, None)])
+    return wh.read("analytics", "enriched_sales", version)
+
+
 def _with_work_folder(job):
     """Make sure the session has its shared work folder before the job runs.
 

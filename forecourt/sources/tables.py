@@ -56,6 +56,12 @@ DIAL_CODES_SCHEMA = T.StructType([
     T.StructField("country_name", T.StringType()),
 ])
 
+ERASURE_REQUESTS_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("phone", T.StringType()),
+])
+
 
 def read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table and conform it to ``schema`` (names and types)."""
@@ -81,3 +87,8 @@ def read_removals(spark: SparkSession, folder: str) -> DataFrame:
 def read_dial_codes(spark: SparkSession, folder: str) -> DataFrame:
     """International calling codes (``dial_codes``)."""
     return read_typed(spark, table_path(folder, "dial_codes"), DIAL_CODES_SCHEMA)
+
+
+def read_erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of people to be forgotten (``erasure_requests``)."""
+    return read_typed(spark, table_path(folder, "erasure_requests"), ERASURE_REQUESTS_SCHEMA)

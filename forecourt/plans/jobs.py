@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -448,9 +449,14 @@ def incremental_mart_a_refresh(spark: SparkSession, folder: str, cut=DEFAULT_CUT
 
 
 def archive_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write valid sales partitioned by year and month; rows per written partition."""
+    """Write valid sales partitioned by year and month; rows per written partition.
+
+    Every feed folder has one archive in the warehouse unless ``target`` names
+    another, so a rerun writes only the months that changed since.
+    """
     valid = feed_plan.valid_rows(_current(spark, folder)).select(*FEED_COLUMNS)
-    return archive.archive_by_month(valid, target or new_run_dir(spark, "archive"))
+    feed_name = hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return archive.archive_by_month(valid, target or f"{default_warehouse(spark)}/archive/{feed_name}")
 
 
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:

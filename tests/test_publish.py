@@ -28,7 +28,7 @@ def test_archive_rewrites_only_changed_partitions(spark, sf0001):
                                .otherwise(F.col("price")))
     rewritten = archive.archive_by_month(changed, target).collect()
     assert [(r["year"], r["month"]) for r in rewritten] == [(one_day.year, one_day.month)]
-    back = spark.read.parquet(target)
+    back = archive.read_archive(spark, target)
     assert back.count() == valid.count()
     assert back.select("id").distinct().count() == valid.count()
 
@@ -39,7 +39,7 @@ def test_a_month_that_loses_its_only_sale_is_emptied(spark):
     archive.archive_by_month(feed, target)
     moved = feed.withColumn("date", F.when(F.col("id") == 6, F.lit("2022-02-11").cast("date")).otherwise(F.col("date")))
     archive.archive_by_month(moved, target)
-    back = [(r["id"], r["date"]) for r in spark.read.parquet(target).collect()]
+    back = [(r["id"], r["date"]) for r in archive.read_archive(spark, target).collect()]
     assert sorted(back) == sorted((r["id"], r["date"]) for r in moved.collect())
 
 

@@ -4,15 +4,21 @@ A small window network predicts each word from the two words on either side
 of it, never from the word itself.  The sum of these conditional log
 probabilities over a text is its pseudo log likelihood.
 
-The vocabulary comes from word counts over all documents.  Its most frequent
-words are predicted one by one; all others fall into classes by length, and
-a word of a class has the class's probability spread evenly over the class's
-distinct words.  Every task trains the network on its own documents with the
-same start, and the networks are averaged, weighted by words seen; so all
-documents take part, and only the fixed-size network passes the driver.
-
-A word has a number below ``GRID ** 2``, predicted as two digits of base
-``GRID``: first digit from the window, second from the window and the first.
+The most frequent words have a number of their own below ``GRID ** 2``,
+predicted as two digits of base ``GRID``: the first from the window, each
+further one also from the digits before it.  All other words start with one
+of the ``RARE_CLASSES`` last numbers and go on with digits of their hash, the
+more digits the more distinct words the documents have.  Words that share all
+digits share their probability in proportion to their counts over all
+documents.  So every word has a probability of its own that depends on its
+neighbours, and as a neighbour it is seen by its digits too.
+
+Counts of the more frequent words are at hand in every task; those of all
+others are joined to the texts, as their number grows with the corpus.
+
+Every task trains the network on its own documents with the same start, and
+the networks are averaged, weighted by words seen; so all documents take
+part, and only the small network and the frequent words pass the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +28,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -34,56 +41,110 @@ GRID = 32
 RARE_CLASSES = 16
 VOCABULARY = GRID * GRID - RARE_CLASSES
 OUTSIDE = GRID * GRID
+# At most so many words, the most frequent ones, have their counts in every task.
+KNOWN_WORDS = 1 << 16
+# Set in the identity of every word without a number of its own; the other bits are its hash.
+HASHED = 1 << 63
+HASH_SEED = 42  # of Spark's xxhash64
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 BATCH = 4_096
 RATE = 0.1
-SHAPES = {"context": (len(OFFSETS), OUTSIDE + 1, HIDDEN), "hidden": (HIDDEN,), "digit": (GRID, HIDDEN),
-          "first": (HIDDEN, GRID), "first_bias": (GRID,), "second": (HIDDEN, GRID), "second_bias": (GRID,)}
 
 
 @dataclass
 class Vocabulary:
-    """Numbers of the frequent words, and per class of others how many distinct words it has."""
+    """Identities of the more frequent words.
 
-    numbers: dict[bytes, int]
-    rare_types: np.ndarray
+    ``shares`` has, for each identity in the sorted ``hashed``, the logarithm
+    of the word's share in the count of all words with the same digits.
+    """
+
+    identities: dict[bytes, int]
+    hashed: np.ndarray
+    shares: np.ndarray
+    hash_digits: int
 
     def encode(self, text: str | None) -> np.ndarray:
-        get = self.numbers.get
-        return np.array([get(w) or VOCABULARY + min(len(w), RARE_CLASSES) - 1 for w in split_words(text)], np.int64)
+        get, digest = self.identities.get, xxhash.xxh64_intdigest
+        return np.array([get(w) or digest(w, HASH_SEED) | HASHED for w in split_words(text)], np.uint64)
+
+    def digits(self, identities: np.ndarray) -> list[np.ndarray]:
+        """Both digits of the number, then those of the hash (without meaning for words that have none)."""
+        numbers = grid_numbers(identities)
+        return [numbers // GRID, numbers % GRID] + [(identities // (RARE_CLASSES * GRID ** i) % GRID).astype(np.int64)
+                                                    for i in range(self.hash_digits)]
+
+    def known_shares(self, identities: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum of the shares at hand, and the identities whose shares are not."""
+        hashed = identities[identities >= HASHED]
+        if not len(self.hashed):
+            return 0.0, hashed
+        at = np.minimum(np.searchsorted(self.hashed, hashed), len(self.hashed) - 1)
+        known = self.hashed[at] == hashed
+        return float(self.shares[at[known]].sum()), hashed[~known]
 
 
-def build_vocabulary(documents: DataFrame) -> Vocabulary:
-    """Count all words of all documents and keep the most frequent.
+def grid_numbers(identities: np.ndarray) -> np.ndarray:
+    return np.where(identities >= HASHED, VOCABULARY + identities % RARE_CLASSES, identities).astype(np.int64)
+
+
+def build_vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and ``(identity, share)`` of the words whose shares it lacks.
 
     Number 0 is left unused, so that a missing word can be told apart.
     """
     # With an inner explode the optimizer would extract the words twice, first to see if there are any.
     counts = materialize(documents.select(F.explode_outer(words(F.col("text"))).alias("word"))
                                   .where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
-    numbers = {row["word"].encode(): i + 1 for i, row in enumerate(top)}
-    rare_class = F.least(F.octet_length("word"), F.lit(RARE_CLASSES)) - 1
-    types = np.zeros(RARE_CLASSES)
-    for row in counts.groupBy(rare_class.alias("c")).agg(F.count(F.lit(1)).alias("types")).collect():
-        types[row["c"]] = row["types"]
-    for word in numbers:
-        types[min(len(word), RARE_CLASSES) - 1] -= 1
-    return Vocabulary(numbers, np.maximum(types, 1))
-
-
-def initial_network(seed: int = 0) -> dict[str, np.ndarray]:
+    band = F.floor(F.log2("n") * 16)
+    known_from, types = 1 << 31, 0
+    for row in sorted(counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("types")).collect(), reverse=True):
+        types += row["types"]
+        if types <= KNOWN_WORDS:
+            known_from = row["band"]
+    known = sorted(((-r["n"], r["word"].encode()) for r in counts.where(band >= known_from).collect()))
+    numbered = known[:VOCABULARY - 1]
+    identities = {word: i + 1 for i, (_, word) in enumerate(numbered)}
+    identities |= {word: xxhash.xxh64_intdigest(word, HASH_SEED) | HASHED for _, word in known[VOCABULARY - 1:]}
+
+    hash_digits = 1
+    while RARE_CLASSES * GRID ** (hash_digits + 1) <= types:
+        hash_digits += 1
+    has_number: Column = F.lit(False)
+    if numbered:
+        n, word = -numbered[-1][0], numbered[-1][1].decode()
+        has_number = (F.col("n") > n) | ((F.col("n") == n) & (F.col("word") <= word))
+    same_digits = Window.partitionBy(F.pmod("identity", F.lit(RARE_CLASSES * GRID ** hash_digits)))
+    shares = materialize(counts.where(~has_number)
+                               .groupBy(F.xxhash64("word").bitwiseOR(F.lit(-HASHED)).alias("identity"))
+                               .agg(F.sum("n").alias("n"), F.max(band).alias("band"))
+                               .withColumn("share", F.log(F.col("n") / F.sum("n").over(same_digits))), "word_shares")
+    at_hand = shares.where(F.col("band") >= known_from).select("identity", "share").toPandas()
+    hashed = at_hand["identity"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashed)
+    vocabulary = Vocabulary(identities, hashed[order], at_hand["share"].to_numpy(np.float64)[order], hash_digits)
+    return vocabulary, shares.where(F.col("band") < known_from).select("identity", "share")
+
+
+def network_shapes(hash_digits: int) -> dict[str, tuple[int, ...]]:
+    return {"context": (len(OFFSETS), OUTSIDE + 1, HIDDEN), "context_digit": (len(OFFSETS), hash_digits, GRID, HIDDEN),
+            "hidden": (HIDDEN,), "digit": (hash_digits + 1, GRID, HIDDEN),
+            "out": (hash_digits + 2, HIDDEN, GRID), "bias": (hash_digits + 2, GRID)}
+
+
+def initial_network(hash_digits: int, seed: int = 0) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
-    return {name: (rng.normal(0, 0.1, shape) if len(shape) > 1 else np.zeros(shape)).astype(np.float32)
-            for name, shape in SHAPES.items()}
+    return {name: (np.zeros(shape) if name in ("hidden", "bias") else rng.normal(0, 0.1, shape)).astype(np.float32)
+            for name, shape in network_shapes(hash_digits).items()}
 
 
-def windows(numbers: np.ndarray) -> list[np.ndarray]:
-    """Per offset, the word number there for every position of a text."""
+def windows(identities: np.ndarray) -> list[np.ndarray]:
+    """Per offset, the word there for every position of a text."""
     reach = max(OFFSETS)
-    padded = np.concatenate([np.full(reach, OUTSIDE), numbers, np.full(reach, OUTSIDE)])
-    return [padded[reach + o:reach + o + len(numbers)] for o in OFFSETS]
+    outside = np.full(reach, OUTSIDE, np.uint64)
+    padded = np.concatenate([outside, identities, outside])
+    return [padded[reach + o:reach + o + len(identities)] for o in OFFSETS]
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
@@ -91,18 +152,47 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
-def forward(net: dict[str, np.ndarray], context: list[np.ndarray], target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hidden layers and log probabilities of both digits of ``target``."""
-    total = net["hidden"] + sum(net["context"][k][c] for k, c in enumerate(context))
-    one, two = np.tanh(total), np.tanh(total + net["digit"][target // GRID])
-    return (one, two, log_softmax(one @ net["first"] + net["first_bias"]),
-            log_softmax(two @ net["second"] + net["second_bias"]))
+@dataclass
+class Examples:
+    """Words to predict and their neighbours, as rows of the network's tables."""
+
+    target: list[np.ndarray]
+    hashed: np.ndarray  # positions of the targets that have hash digits
+    context: list[np.ndarray]
+    context_hashed: list[np.ndarray]
+    context_digits: list[list[np.ndarray]]
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, context: list[np.ndarray], target: np.ndarray) -> Examples:
+        context_hashed = [np.flatnonzero(c >= HASHED) for c in context]
+        return cls(vocabulary.digits(target), np.flatnonzero(target >= HASHED), [grid_numbers(c) for c in context],
+                   context_hashed, [vocabulary.digits(c[at])[2:] for c, at in zip(context, context_hashed)])
 
 
-def log_probabilities(net: dict[str, np.ndarray], context: list[np.ndarray], target: np.ndarray) -> np.ndarray:
-    *_, first, second = forward(net, context, target)
-    rows = np.arange(len(target))
-    return first[rows, target // GRID] + second[rows, target % GRID]
+def forward(net: dict[str, np.ndarray], x: Examples) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per digit: its value, the hidden layer and the log probabilities of all values.
+
+    From the third digit on, only rows of words with hash digits.
+    """
+    total = net["hidden"] + sum(net["context"][k][c] for k, c in enumerate(x.context))
+    for k, (at, digits) in enumerate(zip(x.context_hashed, x.context_digits)):
+        total[at] += sum(net["context_digit"][k][i][d] for i, d in enumerate(digits))
+    steps = []
+    for i, digit in enumerate(x.target):
+        if i == 2:
+            total = total[x.hashed]
+        if i >= 2:
+            digit = digit[x.hashed]
+        hidden = np.tanh(total)
+        steps.append((digit, hidden, log_softmax(hidden @ net["out"][i] + net["bias"][i])))
+        if i < len(x.target) - 1:
+            total = total + net["digit"][i][digit]
+    return steps
+
+
+def log_probability(net: dict[str, np.ndarray], x: Examples) -> float:
+    """The sum over all words."""
+    return sum(float(logs[np.arange(len(digit)), digit].sum(dtype=np.float64)) for digit, _, logs in forward(net, x))
 
 
 def sum_by(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
@@ -111,22 +201,31 @@ def sum_by(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount(flat, values.ravel(), rows * values.shape[1]).reshape(rows, -1).astype(np.float32)
 
 
-def train_step(net: dict[str, np.ndarray], context: list[np.ndarray], target: np.ndarray,
-               squares: dict[str, np.ndarray]) -> None:
+def train_step(net: dict[str, np.ndarray], x: Examples, squares: dict[str, np.ndarray]) -> None:
     """One step along the gradient, scaled per weight by its past gradients."""
-    one, two, first, second = forward(net, context, target)
-    rows, high, low = np.arange(len(target)), target // GRID, target % GRID
-    d_first, d_second = np.exp(first), np.exp(second)
-    d_first[rows, high] -= 1
-    d_second[rows, low] -= 1
-    d_two = (d_second @ net["second"].T) * (1 - two ** 2)
-    d_total = (d_first @ net["first"].T) * (1 - one ** 2) + d_two
-    gradients = {"context": np.stack([sum_by(c, d_total, OUTSIDE + 1) for c in context]),
-                 "hidden": d_total.sum(0), "digit": sum_by(high, d_two, GRID),
-                 "first": one.T @ d_first, "first_bias": d_first.sum(0),
-                 "second": two.T @ d_second, "second_bias": d_second.sum(0)}
+    gradients = {name: np.zeros_like(weights) for name, weights in net.items()}
+    steps = forward(net, x)
+    # From the last digit to the first, the gradient of what each hidden layer is made from.
+    d_total = np.zeros((len(x.hashed), HIDDEN), np.float32)
+    for i in reversed(range(len(steps))):
+        digit, hidden, logs = steps[i]
+        if i == 1:
+            d_all = np.zeros_like(hidden)
+            d_all[x.hashed] = d_total
+            d_total = d_all
+        if i < len(steps) - 1:
+            gradients["digit"][i] = sum_by(digit, d_total, GRID)
+        d_out = np.exp(logs)
+        d_out[np.arange(len(digit)), digit] -= 1
+        gradients["out"][i], gradients["bias"][i] = hidden.T @ d_out, d_out.sum(0)
+        d_total = d_total + (d_out @ net["out"][i].T) * (1 - hidden ** 2)
+    gradients["hidden"] = d_total.sum(0)
+    for k, (c, at, digits) in enumerate(zip(x.context, x.context_hashed, x.context_digits)):
+        gradients["context"][k] = sum_by(c, d_total, OUTSIDE + 1)
+        for i, d in enumerate(digits):
+            gradients["context_digit"][k][i] = sum_by(d, d_total[at], GRID)
     for name, g in gradients.items():
-        g = g / len(target)
+        g = g / len(x.target[0])
         squares[name] += g ** 2
         net[name] -= RATE * g / (np.sqrt(squares[name]) + 1e-6)
 
@@ -134,10 +233,12 @@ def train_step(net: dict[str, np.ndarray], context: list[np.ndarray], target: np
 def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     """The average of the networks that the tasks train on their documents."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shapes = network_shapes(vocabulary.hash_digits)
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        net, seen = initial_network(), 0
-        squares = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
+        vocabulary = shared.value
+        net, seen = initial_network(vocabulary.hash_digits), 0
+        squares = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
         waiting: list[np.ndarray] = []
         held = 0
 
@@ -145,14 +246,14 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.
             target = np.concatenate(waiting)
             context = [np.concatenate(c) for c in zip(*map(windows, waiting))]
             for at in range(0, len(target), BATCH):
-                train_step(net, [c[at:at + BATCH] for c in context], target[at:at + BATCH], squares)
+                train_step(net, Examples.of(vocabulary, [c[at:at + BATCH] for c in context], target[at:at + BATCH]), squares)
 
         for batch in batches:
             for text in batch["text"]:
-                numbers = shared.value.encode(text)
-                if len(numbers):
-                    waiting.append(numbers)
-                    held, seen = held + len(numbers), seen + len(numbers)
+                identities = vocabulary.encode(text)
+                if len(identities):
+                    waiting.append(identities)
+                    held, seen = held + len(identities), seen + len(identities)
                 if held >= 16 * BATCH:
                     learn()
                     waiting.clear()
@@ -160,26 +261,29 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.
         if waiting:
             learn()
         if seen:
-            yield pd.DataFrame({"weights": [np.concatenate([net[n].ravel() for n in SHAPES])], "seen": [seen]})
+            yield pd.DataFrame({"weights": [np.concatenate([net[n].ravel() for n in shapes])], "seen": [seen]})
 
     parts = documents.select("text").mapInPandas(trained, "weights array<float>, seen long")
     mean = (parts.select("seen", F.posexplode("weights").alias("at", "weight"))
                  .groupBy("at").agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"))).toPandas()
     if mean.empty:
-        return initial_network()
+        return initial_network(vocabulary.hash_digits)
     flat = mean.sort_values("at")["weight"].to_numpy(np.float32)
-    cuts = np.cumsum([int(np.prod(shape)) for shape in SHAPES.values()])[:-1]
-    return {name: part.reshape(SHAPES[name]) for name, part in zip(SHAPES, np.split(flat, cuts))}
+    cuts = np.cumsum([int(np.prod(shape)) for shape in shapes.values()])[:-1]
+    return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, cuts))}
 
 
-def text_log_likelihood(net: dict[str, np.ndarray], vocabulary: Vocabulary, numbers: np.ndarray) -> float:
-    """Sum of the log probabilities of a text's words, each given its neighbours."""
-    context, total = windows(numbers), 0.0
-    for at in range(0, len(numbers), BATCH):
-        target = numbers[at:at + BATCH]
-        total += float(log_probabilities(net, [c[at:at + BATCH] for c in context], target).sum(dtype=np.float64))
-    rare = numbers[numbers >= VOCABULARY] - VOCABULARY
-    return total - float(np.log(vocabulary.rare_types)[rare].sum())
+def text_log_likelihood(net: dict[str, np.ndarray], vocabulary: Vocabulary,
+                        identities: np.ndarray) -> tuple[float, np.ndarray]:
+    """Sum of the log probabilities of a text's words, each given its neighbours.
+
+    Still without the shares of the words that are returned with it.
+    """
+    context = windows(identities)
+    total, others = vocabulary.known_shares(identities)
+    for at in range(0, len(identities), BATCH):
+        total += log_probability(net, Examples.of(vocabulary, [c[at:at + BATCH] for c in context], identities[at:at + BATCH]))
+    return total, others.view(np.int64)
 
 
 def pseudo_log_likelihood(documents: DataFrame) -> DataFrame:
@@ -189,16 +293,21 @@ def pseudo_log_likelihood(documents: DataFrame) -> DataFrame:
     mean.  Null and wordless texts have 0 words, 0.0 and a null mean.
     Repeated rows stay repeated; an empty table gives an empty result.
     """
-    vocabulary = build_vocabulary(documents)
+    vocabulary, shares = build_vocabulary(documents)
     shared = documents.sparkSession.sparkContext.broadcast((train_network(documents, vocabulary), vocabulary))
 
-    @pandas_udf("n_words long, log_likelihood double")
+    @pandas_udf("n_words long, log_likelihood double, others array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         net, vocabulary = shared.value
         for texts in batches:
             encoded = (vocabulary.encode(t) for t in texts)
-            yield pd.DataFrame([(len(n), text_log_likelihood(net, vocabulary, n)) for n in encoded],
-                               columns=["n_words", "log_likelihood"])
-
-    return (documents.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
-                     .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
+            yield pd.DataFrame([(len(n), *text_log_likelihood(net, vocabulary, n)) for n in encoded],
+                               columns=["n_words", "log_likelihood", "others"])
+
+    scored = materialize(documents.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
+                                  .select("doc_id", "row", "s.*"), "scored_texts")
+    added = (scored.select("row", F.explode("others").alias("identity")).join(shares, "identity")
+                   .groupBy("row").agg(F.sum("share").alias("added")))
+    total = F.col("log_likelihood") + F.coalesce("added", F.lit(0.0))
+    return (scored.join(added, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+                  .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))

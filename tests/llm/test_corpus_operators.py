@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from forecourt.llm import exact_dedup, mixing, simhash
+from forecourt.llm import exact_dedup, mixing, pseudo_likelihood, simhash
 from forecourt.llm.components import components_of_edges
 from forecourt.llm.decontamination import benchmark_overlap
 from forecourt.llm.exact_dedup import exact_duplicates
@@ -268,5 +268,23 @@ def test_natural_order_is_likelier_than_shuffled_words(spark):
     assert got[133]["log_likelihood"] < 0
 
 
+@pytest.mark.parametrize("known", [0, 1 << 16])
+def test_rare_words_of_equal_length_have_their_own_scores(spark, monkeypatch, known):
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
+    # 3,000 words of equal length; the last 100 are in 2 texts, the others in 20.
+    made_up = [f"{i:05d}" for i in range(3000)]
+    texts = [" ".join(made_up)] * 2 + [" ".join(made_up[:2900])] * 18
+    rows = [(i, t, None) for i, t in enumerate(texts + ["02890", "02891", "02990"])]
+    got = {r["doc_id"]: r["log_likelihood"] for r in pseudo_log_likelihood(spark.createDataFrame(rows, DOCUMENT)).collect()}
+    assert len({got[20], got[21], got[22]}) == 3
+    vocabulary, others = pseudo_likelihood.build_vocabulary(spark.createDataFrame(rows, DOCUMENT))
+    shares = dict(zip(vocabulary.hashed.tolist(), vocabulary.shares)) | {r[0] % (1 << 64): r[1] for r in others.collect()}
+    sums = defaultdict(float)
+    for identity, share in shares.items():
+        sums[identity % (pseudo_likelihood.RARE_CLASSES * pseudo_likelihood.GRID ** vocabulary.hash_digits)] += np.exp(share)
+    assert len(shares) == (3000 if known == 0 else 3000 - pseudo_likelihood.VOCABULARY + 1)
+    assert np.allclose(list(sums.values()), 1)
+
+
 def test_language_model_of_an_empty_table(spark):
     assert pseudo_log_likelihood(spark.createDataFrame([], DOCUMENT)).count() == 0

@@ -5,7 +5,8 @@ spaces).  Short phrases that name a license are found exactly.  Longer
 notices may differ by some edits: a notice with ``k`` allowed edits is cut
 into ``k + 1`` pieces, of which any match must contain one unchanged, so
 one automaton over all pieces finds every candidate place, and only there
-the ``regex`` library looks for the best match within the bound.
+the ``regex`` library looks for the best match within the bound.  What tells
+a license from its neighbours stands in braces and must be there unchanged.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from forecourt.llm.plain_words import split_words
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the {mit} license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "creative commons attribution noncommercial": "cc-by-nc",
-    "licensed under the gnu general public license version 3": "gpl-3",
+    "licensed under the {apache} license version {2} 0": "apache-2",
+    "licensed under cc by {nc} 4 0": "cc-by-nc",
+    "creative commons attribution {non}commercial": "cc-by-nc",
+    "licensed under the {gnu} general public license version {3}": "gpl-3",
     "redistribution and use in source and binary forms": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "this source code form is subject to the terms of the {mozilla} public license": "mpl",
 }
 # One edit (letter changed, added or left out) is allowed for so many letters.
 LETTERS_PER_EDIT = 12
@@ -48,16 +49,33 @@ class Span:
     score: float
 
 
+def notice_pattern(notice: str, edits: int) -> regex.Pattern:
+    """Finds a notice with up to ``edits`` edits in each part outside braces.
+
+    A part in braces that starts or ends a word does so in the text too.
+    """
+    parts = regex.split("[{}]", notice)
+    pattern = "(?b)"
+    for i, part in enumerate(parts):
+        text = regex.escape(part, literal_spaces=True)
+        if i % 2:
+            starts, ends = parts[i - 1][-1:] in ("", " "), parts[i + 1][:1] in ("", " ")
+            pattern += ("(?<= )" if starts else "") + text + ("(?= )" if ends else "")
+        elif part:
+            pattern += f"(?:{text}){{e<={edits}}}"
+    return regex.compile(pattern)
+
+
 class LicenseFinder:
     def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES):
         self.phrases = phrases
         self.notices = []
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for n, (notice, label) in enumerate(notices.items()):
+        for n, (marked, label) in enumerate(notices.items()):
+            notice = marked.translate({ord("{"): None, ord("}"): None})
             edits = len(notice) // LETTERS_PER_EDIT
             cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
-            pattern = regex.compile(f"(?b)(?:{regex.escape(notice, literal_spaces=True)}){{e<={edits}}}")
-            self.notices.append((notice, label, edits, pattern))
+            self.notices.append((notice, label, edits, notice_pattern(marked, edits)))
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(notice[a:b], []).append((n, a))
         self.seeds = ahocorasick.Automaton()
@@ -85,8 +103,9 @@ class LicenseFinder:
                 if start < done[n]:
                     continue
                 low = max(done[n], start - edits)
-                match = pattern.search(text, low, start + len(notice) + edits)
-                if match:
+                # One more character shows whether the last word ends.
+                match = pattern.search(text, low, start + len(notice) + edits + 1)
+                if match and sum(match.fuzzy_counts) <= edits:
                     done[n] = match.end()
                     wrong = sum(match.fuzzy_counts)
                     # A word's number is the count of spaces up to it, less the one before the text.

@@ -100,7 +100,8 @@ class LicenseFinder:
             for n, offset in places:
                 notice, label, edits, pattern = self.notices[n]
                 start = end - length + 1 - offset
-                if start < done[n]:
+                # A text may begin inside a notice, so the start may lie before it.
+                if start + edits < done[n]:
                     continue
                 low = max(done[n], start - edits)
                 # One more character shows whether the last word ends.

@@ -29,8 +29,14 @@ EMAIL = r"[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 TOKEN = r"(?=[0-9a-fA-F]*[a-fA-F])(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
 CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
+# Dates, spans of years and decimal numbers, which also have eight digits and more.
+NO_PHONE = (r"\d{4}[.-]\d{1,2}[.-]\d{1,2}(?!\d)|\d{1,2}[.-]\d{1,2}[.-]\d{4}(?!\d)"
+            r"|(?:1\d|20)\d\d ?- ?(?:1\d|20)\d\d(?![\d-])|\d+\.\d++(?![.-]\d)")
+# Eight to fifteen digits in groups of any length; without a plus, one group alone only in the usual national forms.
 PHONE = (r"(?:\+\d{1,3}|\d{1,3})?[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])"
-         r"|\+\d{8,15}(?![\p{L}\p{N}])")
+         r"|\+\(?\d(?:\)?[ .-]?\(?\d){7,14}(?![\p{L}\p{N}])"
+         rf"|(?!{NO_PHONE})(?=\(?\d+\)?[ .-]|[78]\d{{10}}(?!\d)|0\d{{9}}(?!\d))"
+         r"\(?\d(?:\)?[ .-]?\(?\d){7,14}(?![\p{L}\p{N}])")
 PERSON = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}[\p{{L}}\p{{M}}'-]*+(?: \p{{Lu}}[\p{{L}}\p{{M}}'-]*+)?"
 # An entity starts where no word is under way.
 ENTITY = rf"(?<![\p{{L}}\p{{M}}\p{{N}}._%+@-])(?:{EMAIL}|{TOKEN}|{ADDRESS}|{CARD}|{PHONE}|{PERSON})"

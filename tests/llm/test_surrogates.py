@@ -35,6 +35,21 @@ def test_surrogates_keep_type_and_format(spark, entity, form):
     assert re.fullmatch(rf"Write to {form}, please\.", text), text
 
 
+def test_phones_of_any_grouping_are_replaced(spark):
+    phones = ["+7 (912) 345-67-89", "8-912-345-67-89", "8 (912) 345-67-89", "89123456789", "+33 1 23 45 67 89",
+              "01 23 45 67 89", "01.23.45.67.89", "+1 (017) 555-7713"]
+    texts, n = replaced(spark, [f"Call {p}, please." for p in phones])
+    assert n == [1] * len(phones)
+    for phone, text in zip(phones, texts):
+        form = re.sub(r"\d", "0", f"Call {phone}, please.")
+        assert re.sub(r"\d", "0", text) == form and phone not in text
+
+
+def test_dates_and_other_numbers_are_no_phones(spark):
+    texts = ["on 2024-01-15 and 15.01.2024", "from 1939-1945", "pi is 3.14159265.", "item 12345678"]
+    assert replaced(spark, texts) == (texts, [0] * len(texts))
+
+
 def test_one_entity_has_one_surrogate_in_all_spellings_and_documents(spark):
     texts, n = replaced(spark, ["call +1 (017) 555-7713 or Ann@x.org", "1 017 555 7713; ann@X.org", None, "", "no data 12 3.5"])
     digits = [re.sub(r"\D", "", re.split(" or |;", t)[0]) for t in texts[:2]]

@@ -12,20 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import mixing
+from forecourt.llm.byte_pairs import Vocabulary, decode_ids, encode_documents
+from forecourt.llm.clustering import k_means
 from forecourt.llm.decontamination import benchmark_overlap
 from forecourt.llm.exact_dedup import exact_duplicates
 from forecourt.llm.license_scan import find_licenses
+from forecourt.llm.manifest import build_manifest, fold, inclusion_proofs, row_digest, siblings
 from forecourt.llm.pseudo_likelihood import pseudo_log_likelihood
 from forecourt.llm.quality import THRESHOLD, learn_quality, quality_score
 from forecourt.llm.sharding import SHARDS, interleave_into_shards
 from forecourt.llm.simhash import near_duplicates
 from forecourt.llm.surrogates import replace_personal_data
 from forecourt.llm.token_counts import count_tokens, read_model
+from forecourt.llm.words import lower_ascii
 from forecourt.operators.materialize import materialize
 from forecourt.session import table_path
 
 TOKEN_LIMIT = 4_096
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+CLUSTERS = 8
+DIMENSIONS = 64
 # Names the setting that holds the key of the surrogates; the default is for trials only.
 SECRET_SETTING = "spark.forecourt.surrogate.key"
 
@@ -128,3 +135,56 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates(table(spark, folder, "documents"))
+
+
+def token_id_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every text's token ids, and the digest of the text they stand for."""
+    vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    encoded = encode_documents(table(spark, folder, "documents"), vocabulary)
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(decode_ids(encoded, vocabulary), 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every complete embedding."""
+    return cluster_embeddings(table(spark, folder, "embeddings"))
+
+
+def cluster_embeddings(embeddings: DataFrame) -> DataFrame:
+    """k-means over embeddings in steps of 1/1024.
+
+    Embeddings of another length and those with null or non-finite components
+    are left out.  The first centroids are the vectors whose ids have the
+    smallest digests.
+    """
+    complete = (F.size("embedding") == DIMENSIONS) & F.forall(
+        "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = embeddings.where(complete).select("vec_id", steps.alias("vector"))
+    order = F.sha2(F.concat(F.lit("3:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
+    start = [row["vector"] for row in vectors.orderBy(order, "vector").limit(CLUSTERS).collect()]
+    return k_means(vectors, start or [[0] * DIMENSIONS]).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in the dataset's Merkle manifest, and whether its proof still holds."""
+    return check_proofs(table(spark, folder, "documents"))
+
+
+def check_proofs(documents: DataFrame) -> DataFrame:
+    """Proofs for all documents, tried on the rows as they are and, for a
+    third of the ids, on rows whose text was lower-cased: these must fail."""
+    def leaf(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    is_changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    shown = F.when(is_changed, lower_ascii(F.col("text"))).otherwise(F.col("text"))
+    rows = documents.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(shown).alias("shown_leaf"))
+    manifest = build_manifest(rows, "lang", "doc_id")
+    return (inclusion_proofs(manifest, manifest.leaves)
+            .select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+                    F.sha2(siblings("path"), 256).alias("proof_sha256"), fold("shown_leaf", "path").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -6,7 +6,7 @@ probabilities over a text is its pseudo log likelihood.
 
 The most frequent words have a number of their own below ``GRID ** 2``,
 predicted as two digits of base ``GRID``: the first from the window, each
-further one also from the digits before it.  All other words start with one
+further one also from the digit before it.  All other words start with one
 of the ``RARE_CLASSES`` last numbers and go on with digits of their hash, the
 more digits the more distinct words the documents have.  Words that share all
 digits share their probability in proportion to their counts over all
@@ -23,18 +23,19 @@ part, and only the small network and the frequent words pass the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from forecourt.llm.plain_words import split_words
-from forecourt.llm.words import words
 from forecourt.operators.materialize import materialize
 
 GRID = 32
@@ -43,15 +44,29 @@ VOCABULARY = GRID * GRID - RARE_CLASSES
 OUTSIDE = GRID * GRID
 # At most so many words, the most frequent ones, have their counts in every task.
 KNOWN_WORDS = 1 << 16
+# Distinct words that a task counts before it reports them.
+TALLY_LIMIT = 400_000
 # Set in the identity of every word without a number of its own; the other bits are its hash.
 HASHED = 1 << 63
 HASH_SEED = 42  # of Spark's xxhash64
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
+REACH = max(OFFSETS)
 BATCH = 4_096
+TEXTS_AT_ONCE = 64
+# Keeps exponentials, their sums and quotients within 32-bit floats.
+LARGEST_SCORE = 40
+ONES = np.ones(GRID, np.float32)
 RATE = 0.1
 
 
+class Identities(dict):
+    """Identities by word; those that are missing follow from the word's hash."""
+
+    def __missing__(self, word: bytes) -> int:
+        return xxhash.xxh64_intdigest(word, HASH_SEED) | HASHED
+
+
 @dataclass
 class Vocabulary:
     """Identities of the more frequent words.
@@ -60,20 +75,19 @@ class Vocabulary:
     of the word's share in the count of all words with the same digits.
     """
 
-    identities: dict[bytes, int]
+    identities: Identities
     hashed: np.ndarray
     shares: np.ndarray
     hash_digits: int
 
     def encode(self, text: str | None) -> np.ndarray:
-        get, digest = self.identities.get, xxhash.xxh64_intdigest
-        return np.array([get(w) or digest(w, HASH_SEED) | HASHED for w in split_words(text)], np.uint64)
+        found = split_words(text)
+        return np.fromiter(map(self.identities.__getitem__, found), np.uint64, len(found))
 
-    def digits(self, identities: np.ndarray) -> list[np.ndarray]:
-        """Both digits of the number, then those of the hash (without meaning for words that have none)."""
-        numbers = grid_numbers(identities)
-        return [numbers // GRID, numbers % GRID] + [(identities // (RARE_CLASSES * GRID ** i) % GRID).astype(np.int64)
-                                                    for i in range(self.hash_digits)]
+    def hash_values(self, identities: np.ndarray) -> list[np.ndarray]:
+        """The digits of the hash of words that have no number of their own."""
+        return [(identities // np.uint64(RARE_CLASSES * GRID ** i) % np.uint64(GRID)).astype(np.int64)
+                for i in range(self.hash_digits)]
 
     def known_shares(self, identities: np.ndarray) -> tuple[float, np.ndarray]:
         """The sum of the shares at hand, and the identities whose shares are not."""
@@ -89,14 +103,34 @@ def grid_numbers(identities: np.ndarray) -> np.ndarray:
     return np.where(identities >= HASHED, VOCABULARY + identities % RARE_CLASSES, identities).astype(np.int64)
 
 
+def count_words(documents: DataFrame) -> DataFrame:
+    """``(word, n)`` over all documents; a task adds up its own before they are shuffled."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
+
+        def report() -> pa.RecordBatch:
+            words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(split_words(text.as_py()))
+                if len(counts) > TALLY_LIMIT:
+                    yield report()
+                    counts.clear()
+        yield report()
+
+    parts = documents.select("text").mapInArrow(tally, "word string, n long")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def build_vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary, and ``(identity, share)`` of the words whose shares it lacks.
 
     Number 0 is left unused, so that a missing word can be told apart.
     """
-    # With an inner explode the optimizer would extract the words twice, first to see if there are any.
-    counts = materialize(documents.select(F.explode_outer(words(F.col("text"))).alias("word"))
-                                  .where("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word_counts")
+    counts = materialize(count_words(documents), "word_counts")
     band = F.floor(F.log2("n") * 16)
     known_from, types = 1 << 31, 0
     for row in sorted(counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("types")).collect(), reverse=True):
@@ -123,111 +157,180 @@ def build_vocabulary(documents: DataFrame) -> tuple[Vocabulary, DataFrame]:
     at_hand = shares.where(F.col("band") >= known_from).select("identity", "share").toPandas()
     hashed = at_hand["identity"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashed)
-    vocabulary = Vocabulary(identities, hashed[order], at_hand["share"].to_numpy(np.float64)[order], hash_digits)
+    vocabulary = Vocabulary(Identities(identities), hashed[order], at_hand["share"].to_numpy(np.float64)[order], hash_digits)
     return vocabulary, shares.where(F.col("band") < known_from).select("identity", "share")
 
 
 def network_shapes(hash_digits: int) -> dict[str, tuple[int, ...]]:
-    return {"context": (len(OFFSETS), OUTSIDE + 1, HIDDEN), "context_digit": (len(OFFSETS), hash_digits, GRID, HIDDEN),
-            "hidden": (HIDDEN,), "digit": (hash_digits + 1, GRID, HIDDEN),
-            "out": (hash_digits + 2, HIDDEN, GRID), "bias": (hash_digits + 2, GRID)}
+    """``context`` and ``context_digit`` hold a word's part in the hidden layer
+    for each place in the window; ``step`` what a digit says about the next."""
+    width = len(OFFSETS) * HIDDEN
+    return {"context": (OUTSIDE + 1, width), "context_digit": (hash_digits, GRID, width), "hidden": (HIDDEN,),
+            "out": (HIDDEN, (hash_digits + 2) * GRID), "step": (hash_digits + 2, GRID, GRID)}
 
 
 def initial_network(hash_digits: int, seed: int = 0) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
-    return {name: (np.zeros(shape) if name in ("hidden", "bias") else rng.normal(0, 0.1, shape)).astype(np.float32)
+    return {name: (np.zeros(shape) if name in ("hidden", "step") else rng.normal(0, 0.1, shape)).astype(np.float32)
             for name, shape in network_shapes(hash_digits).items()}
 
 
-def windows(identities: np.ndarray) -> list[np.ndarray]:
-    """Per offset, the word there for every position of a text."""
-    reach = max(OFFSETS)
-    outside = np.full(reach, OUTSIDE, np.uint64)
-    padded = np.concatenate([outside, identities, outside])
-    return [padded[reach + o:reach + o + len(identities)] for o in OFFSETS]
+@dataclass
+class Words:
+    """Words of one or more texts with ``REACH`` places outside around each text."""
 
+    numbers: np.ndarray
+    digits: list[np.ndarray]
+    hashed: np.ndarray  # positions of the words that have hash digits
+    targets: np.ndarray  # positions to predict
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, identities: np.ndarray) -> Words:
+        numbers = grid_numbers(identities)
+        hashed = np.flatnonzero(identities >= HASHED)
+        return cls(numbers, vocabulary.hash_values(identities[hashed]), hashed,
+                   np.flatnonzero(numbers[REACH:-REACH] != OUTSIDE) + REACH)
 
 
-@dataclass
-class Examples:
-    """Words to predict and their neighbours, as rows of the network's tables."""
+def pad(texts: list[np.ndarray]) -> np.ndarray:
+    outside = np.full(REACH, OUTSIDE, np.uint64)
+    return np.concatenate([outside, *(part for text in texts for part in (text, outside))])
 
-    target: list[np.ndarray]
-    hashed: np.ndarray  # positions of the targets that have hash digits
-    context: list[np.ndarray]
-    context_hashed: list[np.ndarray]
-    context_digits: list[list[np.ndarray]]
 
-    @classmethod
-    def of(cls, vocabulary: Vocabulary, context: list[np.ndarray], target: np.ndarray) -> Examples:
-        context_hashed = [np.flatnonzero(c >= HASHED) for c in context]
-        return cls(vocabulary.digits(target), np.flatnonzero(target >= HASHED), [grid_numbers(c) for c in context],
-                   context_hashed, [vocabulary.digits(c[at])[2:] for c, at in zip(context, context_hashed)])
+def slices(padded: np.ndarray) -> Iterator[np.ndarray]:
+    """Stretches of ``BATCH`` places to predict, each with its neighbours."""
+    for at in range(0, len(padded) - 2 * REACH, BATCH):
+        yield padded[at:at + BATCH + 2 * REACH]
 
 
-def forward(net: dict[str, np.ndarray], x: Examples) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per digit: its value, the hidden layer and the log probabilities of all values.
+@dataclass
+class Digits:
+    """Predictions of some digits of the same words.
 
-    From the third digit on, only rows of words with hash digits.
+    ``columns`` are theirs in ``out``; ``exponentials`` has a row for every
+    word and digit, of the scores of all values.
     """
-    total = net["hidden"] + sum(net["context"][k][c] for k, c in enumerate(x.context))
-    for k, (at, digits) in enumerate(zip(x.context_hashed, x.context_digits)):
-        total[at] += sum(net["context_digit"][k][i][d] for i, d in enumerate(digits))
-    steps = []
-    for i, digit in enumerate(x.target):
-        if i == 2:
-            total = total[x.hashed]
-        if i >= 2:
-            digit = digit[x.hashed]
-        hidden = np.tanh(total)
-        steps.append((digit, hidden, log_softmax(hidden @ net["out"][i] + net["bias"][i])))
-        if i < len(x.target) - 1:
-            total = total + net["digit"][i][digit]
-    return steps
-
-
-def log_probability(net: dict[str, np.ndarray], x: Examples) -> float:
-    """The sum over all words."""
-    return sum(float(logs[np.arange(len(digit)), digit].sum(dtype=np.float64)) for digit, _, logs in forward(net, x))
+
+    first: int
+    columns: slice
+    hidden: np.ndarray
+    before: list[np.ndarray]
+    values: list[np.ndarray]
+    exponentials: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def predict(cls, net: dict[str, np.ndarray], hidden: np.ndarray, first: int, before: np.ndarray,
+                values: list[np.ndarray]) -> Digits:
+        columns = slice(first * GRID, (first + len(values)) * GRID)
+        scores = hidden @ net["out"][:, columns]
+        previous = [before, *values[:-1]]
+        for i, digit in enumerate(previous):
+            scores[:, i * GRID:(i + 1) * GRID] += np.take(net["step"][first + i], digit, axis=0)
+        np.clip(scores, -LARGEST_SCORE, LARGEST_SCORE, out=scores)
+        exponentials = np.exp(scores, out=scores).reshape(-1, GRID)
+        return cls(first, columns, hidden, previous, values, exponentials, exponentials @ ONES)
+
+    def places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of the words' own values among the exponentials."""
+        return np.arange(len(self.exponentials)), np.stack(self.values, axis=1).ravel()
+
+    def log_probability(self) -> np.ndarray:
+        """Per word."""
+        return np.log(self.exponentials[self.places()] / self.sums).reshape(-1, len(self.values)).sum(axis=1)
+
+    def add_gradients(self, net: dict[str, np.ndarray], found: dict[str, np.ndarray]) -> np.ndarray:
+        """Fill in those of ``out`` and ``step``, and return that of the hidden layer."""
+        d_scores = self.exponentials * (1 / self.sums)[:, None]
+        d_scores[self.places()] -= 1
+        d_scores = d_scores.reshape(-1, len(self.values) * GRID)
+        for i, digit in enumerate(self.before):
+            found["step"][self.first + i] = sum_by(digit, d_scores[:, i * GRID:(i + 1) * GRID], GRID)
+        found["out"][:, self.columns] = self.hidden.T @ d_scores
+        return d_scores @ net["out"][:, self.columns].T
+
+
+def forward(net: dict[str, np.ndarray], words: Words) -> tuple[np.ndarray, np.ndarray, Digits, Digits]:
+    """The hidden layer of every target, which targets have hash digits, and
+    the predictions of all targets' numbers and of these digits."""
+    seen = np.take(net["context"], words.numbers, axis=0)
+    if len(words.hashed):
+        seen[words.hashed] += sum(np.take(table, d, axis=0) for table, d in zip(net["context_digit"], words.digits))
+    inner = len(seen) - 2 * REACH
+    total = sum(seen[REACH + o:REACH + o + inner, k * HIDDEN:(k + 1) * HIDDEN] for k, o in enumerate(OFFSETS))
+    hidden = np.tanh(total[words.targets - REACH] + net["hidden"])
+    number = words.numbers[words.targets]
+    high, low = number // GRID, number % GRID
+    with_digits = np.flatnonzero(number >= VOCABULARY)
+    # Words outside the stretch's middle are seen but not predicted.
+    targeted = (words.hashed >= REACH) & (words.hashed < len(seen) - REACH)
+    return (hidden, with_digits, Digits.predict(net, hidden, 0, np.zeros_like(high), [high, low]),
+            Digits.predict(net, hidden[with_digits], 2, low[with_digits], [d[targeted] for d in words.digits]))
+
+
+def word_log_probabilities(net: dict[str, np.ndarray], words: Words) -> np.ndarray:
+    _, with_digits, numbers, digits = forward(net, words)
+    total = numbers.log_probability().astype(np.float64)
+    total[with_digits] += digits.log_probability()
+    return total
 
 
 def sum_by(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     """Sums of the rows of ``values`` that share an index."""
-    flat = (index[:, None] * values.shape[1] + np.arange(values.shape[1])).ravel()
-    return np.bincount(flat, values.ravel(), rows * values.shape[1]).reshape(rows, -1).astype(np.float32)
-
-
-def train_step(net: dict[str, np.ndarray], x: Examples, squares: dict[str, np.ndarray]) -> None:
-    """One step along the gradient, scaled per weight by its past gradients."""
-    gradients = {name: np.zeros_like(weights) for name, weights in net.items()}
-    steps = forward(net, x)
-    # From the last digit to the first, the gradient of what each hidden layer is made from.
-    d_total = np.zeros((len(x.hashed), HIDDEN), np.float32)
-    for i in reversed(range(len(steps))):
-        digit, hidden, logs = steps[i]
-        if i == 1:
-            d_all = np.zeros_like(hidden)
-            d_all[x.hashed] = d_total
-            d_total = d_all
-        if i < len(steps) - 1:
-            gradients["digit"][i] = sum_by(digit, d_total, GRID)
-        d_out = np.exp(logs)
-        d_out[np.arange(len(digit)), digit] -= 1
-        gradients["out"][i], gradients["bias"][i] = hidden.T @ d_out, d_out.sum(0)
-        d_total = d_total + (d_out @ net["out"][i].T) * (1 - hidden ** 2)
-    gradients["hidden"] = d_total.sum(0)
-    for k, (c, at, digits) in enumerate(zip(x.context, x.context_hashed, x.context_digits)):
-        gradients["context"][k] = sum_by(c, d_total, OUTSIDE + 1)
-        for i, d in enumerate(digits):
-            gradients["context_digit"][k][i] = sum_by(d, d_total[at], GRID)
-    for name, g in gradients.items():
-        g = g / len(x.target[0])
-        squares[name] += g ** 2
-        net[name] -= RATE * g / (np.sqrt(squares[name]) + 1e-6)
+    total = np.zeros((rows, values.shape[1]), np.float32)
+    if len(index):
+        order = np.argsort(index.astype(np.int16), kind="stable")  # numbers this short are sorted in linear time
+        ordered = index[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        for at in range(0, values.shape[1], HIDDEN):  # short rows are summed much faster
+            part = np.take(values[:, at:at + HIDDEN], order, axis=0)
+            total[ordered[starts], at:at + HIDDEN] = np.add.reduceat(part, starts)
+    return total
+
+
+def gradients(net: dict[str, np.ndarray], words: Words) -> dict[str, np.ndarray]:
+    """Of the targets' summed negative log probability."""
+    hidden, with_digits, numbers, digits = forward(net, words)
+    found = {"step": np.zeros_like(net["step"]), "out": np.zeros_like(net["out"])}
+    d_hidden = numbers.add_gradients(net, found)
+    d_hidden[with_digits] += digits.add_gradients(net, found)
+    inner = np.zeros((len(words.numbers) - 2 * REACH, HIDDEN), np.float32)
+    inner[words.targets - REACH] = d_hidden * (1 - hidden ** 2)
+    d_seen = np.zeros((len(words.numbers), len(OFFSETS) * HIDDEN), np.float32)
+    for k, o in enumerate(OFFSETS):
+        d_seen[REACH + o:REACH + o + len(inner), k * HIDDEN:(k + 1) * HIDDEN] = inner
+    found["hidden"] = inner.sum(0)
+    found["context"] = sum_by(words.numbers, d_seen, OUTSIDE + 1)
+    of_hashed = d_seen[words.hashed]
+    found["context_digit"] = np.stack([sum_by(d, of_hashed, GRID) for d in words.digits])
+    return found
+
+
+class Trainer:
+    """A network that learns from texts as they come."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.net = initial_network(vocabulary.hash_digits)
+        self.squares = {name: np.zeros_like(weights) for name, weights in self.net.items()}
+        self.waiting: list[np.ndarray] = []
+        self.held = self.seen = 0
+
+    def add(self, identities: np.ndarray) -> None:
+        self.waiting.append(identities)
+        self.held += len(identities)
+        if self.held >= 16 * BATCH:
+            self.learn()
+
+    def learn(self) -> None:
+        """Steps along the gradient, scaled per weight by its past gradients."""
+        for part in slices(pad(self.waiting)):
+            words = Words.of(self.vocabulary, part)
+            for name, g in gradients(self.net, words).items() if len(words.targets) else ():
+                g /= len(words.targets)
+                self.squares[name] += g * g
+                self.net[name] -= RATE * g / (np.sqrt(self.squares[name]) + 1e-6)
+        self.seen, self.held, self.waiting = self.seen + self.held, 0, []
 
 
 def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -236,32 +339,13 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.
     shapes = network_shapes(vocabulary.hash_digits)
 
     def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = shared.value
-        net, seen = initial_network(vocabulary.hash_digits), 0
-        squares = {name: np.zeros(shape, np.float32) for name, shape in shapes.items()}
-        waiting: list[np.ndarray] = []
-        held = 0
-
-        def learn() -> None:
-            target = np.concatenate(waiting)
-            context = [np.concatenate(c) for c in zip(*map(windows, waiting))]
-            for at in range(0, len(target), BATCH):
-                train_step(net, Examples.of(vocabulary, [c[at:at + BATCH] for c in context], target[at:at + BATCH]), squares)
-
+        trainer = Trainer(shared.value)
         for batch in batches:
             for text in batch["text"]:
-                identities = vocabulary.encode(text)
-                if len(identities):
-                    waiting.append(identities)
-                    held, seen = held + len(identities), seen + len(identities)
-                if held >= 16 * BATCH:
-                    learn()
-                    waiting.clear()
-                    held = 0
-        if waiting:
-            learn()
-        if seen:
-            yield pd.DataFrame({"weights": [np.concatenate([net[n].ravel() for n in shapes])], "seen": [seen]})
+                trainer.add(trainer.vocabulary.encode(text))
+        trainer.learn()
+        if trainer.seen:
+            yield pd.DataFrame({"weights": [np.concatenate([trainer.net[n].ravel() for n in shapes])], "seen": [trainer.seen]})
 
     parts = documents.select("text").mapInPandas(trained, "weights array<float>, seen long")
     mean = (parts.select("seen", F.posexplode("weights").alias("at", "weight"))
@@ -273,17 +357,17 @@ def train_network(documents: DataFrame, vocabulary: Vocabulary) -> dict[str, np.
     return {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, cuts))}
 
 
-def text_log_likelihood(net: dict[str, np.ndarray], vocabulary: Vocabulary,
-                        identities: np.ndarray) -> tuple[float, np.ndarray]:
-    """Sum of the log probabilities of a text's words, each given its neighbours.
+def text_log_likelihoods(net: dict[str, np.ndarray], vocabulary: Vocabulary,
+                         texts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per text, the sum of the log probabilities of its words, each given its neighbours.
 
     Still without the shares of the words that are returned with it.
     """
-    context = windows(identities)
-    total, others = vocabulary.known_shares(identities)
-    for at in range(0, len(identities), BATCH):
-        total += log_probability(net, Examples.of(vocabulary, [c[at:at + BATCH] for c in context], identities[at:at + BATCH]))
-    return total, others.view(np.int64)
+    logs = [word_log_probabilities(net, Words.of(vocabulary, part)) for part in slices(pad(texts))]
+    of_text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    total = np.bincount(of_text, np.concatenate([np.empty(0), *logs]), len(texts))
+    shares = [vocabulary.known_shares(t) for t in texts]
+    return total + [known for known, _ in shares], [others.view(np.int64) for _, others in shares]
 
 
 def pseudo_log_likelihood(documents: DataFrame) -> DataFrame:
@@ -300,9 +384,12 @@ def pseudo_log_likelihood(documents: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         net, vocabulary = shared.value
         for texts in batches:
-            encoded = (vocabulary.encode(t) for t in texts)
-            yield pd.DataFrame([(len(n), *text_log_likelihood(net, vocabulary, n)) for n in encoded],
-                               columns=["n_words", "log_likelihood", "others"])
+            parts = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                encoded = [vocabulary.encode(t) for t in texts[at:at + TEXTS_AT_ONCE]]
+                total, others = text_log_likelihoods(net, vocabulary, encoded)
+                parts.append(pd.DataFrame({"n_words": [len(n) for n in encoded], "log_likelihood": total, "others": others}))
+            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_words", "log_likelihood", "others"])
 
     scored = materialize(documents.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
                                   .select("doc_id", "row", "s.*"), "scored_texts")

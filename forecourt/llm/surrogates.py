@@ -23,29 +23,38 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.materialize import materialize
 
-MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|господин|Господин"
-FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|госпожа|Госпожа"
-EMAIL = r"[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+MALE_TITLES = "Mr|Sir|Herr|Monsieur|Señor|господин|Господин|κύριος|Κύριος"
+FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Señora|госпожа|Госпожа|κυρία|Κυρία"
+OTHER_TITLES = "Dr|Prof|Professor|Doctor"
+TITLES = f"(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})"
+# Repeated groups are possessive: otherwise matching a very long one recurses too deeply.
+EMAIL = r"[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 TOKEN = r"(?=[0-9a-fA-F]*[a-fA-F])(?=[0-9a-fA-F]*[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
-CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
-# Dates, spans of years and decimal numbers, which also have eight digits and more.
-NO_PHONE = (r"\d{4}[.-]\d{1,2}[.-]\d{1,2}(?!\d)|\d{1,2}[.-]\d{1,2}[.-]\d{4}(?!\d)"
-            r"|(?:1\d|20)\d\d ?- ?(?:1\d|20)\d\d(?![\d-])|\d+\.\d++(?![.-]\d)")
-# Eight to fifteen digits in groups of any length; without a plus, one group alone only in the usual national forms.
-PHONE = (r"(?:\+\d{1,3}|\d{1,3})?[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\p{L}\p{N}])"
-         r"|\+\(?\d(?:\)?[ .-]?\(?\d){7,14}(?![\p{L}\p{N}])"
-         rf"|(?!{NO_PHONE})(?=\(?\d+\)?[ .-]|[78]\d{{10}}(?!\d)|0\d{{9}}(?!\d))"
-         r"\(?\d(?:\)?[ .-]?\(?\d){7,14}(?![\p{L}\p{N}])")
-PERSON = rf"(?:{MALE_TITLES}|{FEMALE_TITLES})\.? \p{{Lu}}[\p{{L}}\p{{M}}'-]*+(?: \p{{Lu}}[\p{{L}}\p{{M}}'-]*+)?"
+ADDRESS_6 = (r"(?=[0-9a-fA-F:]*:[0-9a-fA-F]*:)(?=[0-9a-fA-F:]*\d)(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\p{L}\p{N}:])"
+             r"|[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){1,5}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,4})?(?![\p{L}\p{N}:])")
+ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+# Not lists of years.
+CARD = r"(?!(?:(?:1\d|20)\d\d[ -]){3})\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\p{N}])"
+# Eight to fifteen digits in groups of any length, after a plus or a word that announces a phone.
+DIGITS = r"\(?\d(?:\)?[ .-]?\(?\d){7,14}(?![\p{L}\p{N}])"
+ANNOUNCED = r"(?<=\b(?:[Cc]all|[Tt]el|[Pp]hone|[Mm]obile|[Ff]ax|[Тт]ел|[Тт]елефон)[.:]{0,2} {0,2})"
+DATE = r"\d{4}[.-]\d{1,2}[.-]\d{1,2}(?!\d)|\d{1,2}[.-]\d{1,2}[.-]\d{4}(?!\d)"
+# Other numbers are phones only in the usual national forms: area code in parentheses, 3-3-4, 8-912-345-67-89, 01 23 45 67 89.
+NATIONAL = (r"(?:(?:\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}"
+            r"|[78][ -]\d{3}[ -]\d{3}[ -]?\d{2}[ -]?\d{2}|[78]\d{10}|0\d(?:[ .-]\d{2}){4}|0\d{9})(?![\p{L}\p{N}]|[.-]\d)")
+PHONE = rf"\+{DIGITS}|{NATIONAL}|{ANNOUNCED}(?!{DATE}){DIGITS}"
+PERSON = rf"{TITLES}\.? \p{{Lu}}[\p{{L}}\p{{M}}'-]*+(?: \p{{Lu}}[\p{{L}}\p{{M}}'-]*+)?"
 # An entity starts where no word is under way.
-ENTITY = rf"(?<![\p{{L}}\p{{M}}\p{{N}}._%+@-])(?:{EMAIL}|{TOKEN}|{ADDRESS}|{CARD}|{PHONE}|{PERSON})"
+ENTITY = rf"(?<![\p{{L}}\p{{M}}\p{{N}}._%+@-])(?:{EMAIL}|{TOKEN}|{ADDRESS}|{ADDRESS_6}|{ACCOUNT}|{CARD}|{PHONE}|{PERSON})"
 
 SYLLABLES = {"latin": "ba be bo da de do fa fe fo ga go ka ke ko la le lo ma me mo na ne no ra re ro sa ta te to va vo",
+             "greek": "βα βε βο δα δε δο φα φε φο γα γε γο κα κε κο λα λε λο μα με μο να νε νο ρα ρε ρο σα τα τε το",
              "cyrillic": "ба бе бо да де до фа фе фо га го ка ке ко ла ле ло ма ме мо на не но ра ре ро са та те то ва во"}
-# Endings of given names and surnames, by gender.
-ENDINGS = {("latin", "male"): ("n", "rson"), ("latin", "female"): ("lia", "rson"),
-           ("cyrillic", "male"): ("н", "ров"), ("cyrillic", "female"): ("лия", "рова")}
+# Endings of given names and surnames, by gender; names after titles such as Dr. show none.
+ENDINGS = {("latin", "male"): ("n", "rson"), ("latin", "female"): ("lia", "rson"), ("latin", ""): ("l", "rson"),
+           ("cyrillic", "male"): ("н", "ров"), ("cyrillic", "female"): ("лия", "рова"), ("cyrillic", ""): ("ль", "ренко"),
+           ("greek", "male"): ("νης", "ριδης"), ("greek", "female"): ("λια", "ριδου"), ("greek", ""): ("λις", "ρακι")}
 # Draws of an unchanged length, after which a number or name grows to find a free value.
 EQUAL_LENGTH_DRAWS = 8
 MAX_DRAWS = 64
@@ -57,15 +66,16 @@ def entity_kind(entity: Column) -> Column:
         return entity.rlike(f"^(?:{pattern})$")
 
     return (F.when(entity.contains("@"), "email").when(whole(PERSON), "person").when(whole(TOKEN), "token")
-             .when(whole(ADDRESS), "address").when(whole(CARD), "card").otherwise("phone"))
+             .when(whole(ADDRESS), "address").when(whole(ADDRESS_6), "address 6").when(whole(ACCOUNT), "account")
+             .when(whole(CARD), "card").otherwise("phone"))
 
 
 def canonical(kind: Column, entity: Column) -> Column:
     """One spelling for all mentions of an entity."""
-    digits = F.regexp_replace(entity, r"\D", "")
-    name = F.regexp_replace(entity, rf"^({MALE_TITLES}|{FEMALE_TITLES})\.? ", "")
-    return (F.when(kind.isin("email", "token"), F.lower(entity)).when(kind == "address", entity)
-             .when(kind == "person", F.lower(name)).otherwise(digits))
+    return (F.when(kind.isin("email", "token", "address", "address 6"), F.lower(entity))
+             .when(kind == "person", F.lower(F.regexp_replace(entity, rf"^{TITLES}\.? ", "")))
+             .when(kind == "account", F.replace(entity, F.lit(" "), F.lit("")))
+             .otherwise(F.regexp_replace(entity, r"\D", "")))
 
 
 def random_digits(seed: Column, part: int) -> Column:
@@ -82,7 +92,7 @@ def random_name(seed: Column, part: int, script: str, syllables: Column) -> Colu
 
 
 def draw(secret: str) -> Column:
-    """The surrogate's canonical form from ``kind``, ``canon``, ``gender``, ``script``, ``words`` and ``draws``."""
+    """The surrogate's canonical form from ``kind``, ``canon``, ``gender``, ``script`` and ``draws``."""
     seed = F.concat_ws("|", F.lit(secret), "kind", "canon", F.col("draws").cast("string"))
     longer = F.greatest(F.col("draws") - EQUAL_LENGTH_DRAWS, F.lit(0))
     length = F.length("canon")
@@ -90,18 +100,20 @@ def draw(secret: str) -> Column:
     octets = F.concat_ws(".", *(F.pmod(F.conv(F.substr(F.sha2(seed, 256), F.lit(i * 4 + 1), F.lit(4)), 16, 10)
                                        .cast("int"), F.lit(223 if i == 0 else 254)) + 1 for i in range(4)))
     hexadecimal = F.concat(*(F.sha2(F.concat(seed, F.lit(f"/{i}")), 256) for i in range(3)))
+    groups = F.concat_ws(":", *(F.substr(F.sha2(seed, 256), F.lit(i * 4 + 1), F.lit(4)) for i in range(8)))
     mailbox = F.concat(F.translate(F.substr(F.sha2(seed, 256), F.lit(1), F.lit(14)), "0123456789", "ghkmnprstv"),
                        F.lit("@example.com"))
-    person = F.lit(None).cast("string")
+    name = F.lit(None).cast("string")
     for (script, gender), (given, surname) in ENDINGS.items():
-        last = F.concat(random_name(seed, 1, script, longer + 4), F.lit(surname))
-        full = F.when(F.col("words") > 1, F.concat(random_name(seed, 2, script, F.lit(2)), F.lit(given + " "), last)
-                      ).otherwise(last)
-        person = F.when((F.col("script") == script) & (F.col("gender") == gender), full).otherwise(person)
+        name = F.when((F.col("script") == script) & (F.col("gender") == gender), F.when(
+            F.col("kind") == "surname", F.concat(random_name(seed, 1, script, longer + 4), F.lit(surname))).otherwise(
+            F.concat(random_name(seed, 2, script, longer + 2), F.lit(given)))).otherwise(name)
     return (F.when(F.col("kind") == "email", mailbox)
              .when(F.col("kind") == "token", F.substr(hexadecimal, F.lit(1), length + longer))
              .when(F.col("kind") == "address", octets)
-             .when(F.col("kind") == "person", person)
+             .when(F.col("kind") == "address 6", groups)
+             .when(F.col("kind").isin("given name", "surname"), name)
+             .when(F.col("kind") == "account", F.substr(digits, F.lit(1), F.length(F.regexp_replace("canon", r"\D", "")) + longer))
              .otherwise(F.concat(F.substr("canon", F.lit(1), F.lit(1)),
                                  F.substr(digits, F.lit(1), length - 1 + longer))))
 
@@ -145,6 +157,51 @@ def fill_digits(template: Column, digits: Column) -> Column:
                        lambda done: F.concat(done["text"], F.substr(digits, done["next"], F.length(digits))))
 
 
+def surrogate_dictionary(entities: DataFrame, secret: str) -> DataFrame:
+    """``(entity, shown, name, shown_name)`` for distinct mentions.
+
+    ``name`` is a person's name without the title.  Given names and surnames
+    have surrogates of their own, so that all forms of a name match.
+    """
+    kind = entity_kind(F.col("entity"))
+    names = F.split("canon", " ")
+    gender = F.when(F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\b"), "female").when(
+        F.col("entity").rlike(rf"^(?:{MALE_TITLES})\b"), "male").otherwise("")
+    given = F.struct(F.lit("given name").alias("kind"), names[0].alias("canon"), "gender")
+    # Latin surnames show no gender: Mr and Mrs Smith share theirs.
+    surname = F.struct(F.lit("surname").alias("kind"), F.element_at(names, -1).alias("canon"),
+                       F.when(F.col("script") == "latin", "").otherwise(F.col("gender")).alias("gender"))
+    parts = (F.when(F.col("kind") != "person", F.array(F.struct("kind", "canon", F.lit("").alias("gender"))))
+              .when(F.size(names) > 1, F.array(given, surname)).otherwise(F.array(surname)))
+    same_name = Window.partitionBy("part.kind", "part.canon")
+    spellings = materialize(
+        entities.withColumn("kind", kind).withColumn("canon", canonical(F.col("kind"), F.col("entity")))
+                .withColumn("gender", gender)
+                .withColumn("script", F.when(F.col("canon").rlike(r"\p{IsCyrillic}"), "cyrillic")
+                            .when(F.col("canon").rlike(r"\p{IsGreek}"), "greek").otherwise("latin"))
+                .select("entity", F.col("kind").alias("type"), "script", F.posexplode(parts).alias("nth", "part"))
+                # A title such as Dr. leaves the gender to other mentions of the name.
+                .select("entity", "type", "script", "nth", "part.kind", "part.canon",
+                        F.when(F.col("part.gender") != "", F.col("part.gender"))
+                        .otherwise(F.max("part.gender").over(same_name)).alias("gender")), "entity_spellings")
+    surrogates = assign_surrogates(spellings.select("kind", "canon", "gender", "script").distinct(), secret)
+    whole = (spellings.join(surrogates.drop("script", "draws"), ["kind", "canon", "gender"]).groupBy("entity", "type")
+                      .agg(F.array_sort(F.collect_list(F.struct("nth", "surrogate"))).alias("parts"))
+                      .select("entity", "type", F.concat_ws(" ", "parts.surrogate").alias("surrogate")))
+    title = F.regexp_extract("entity", rf"^{TITLES}\.? ", 0)
+    shown = (F.when(F.col("type").isin("card", "phone", "account"), fill_digits(F.col("entity"), F.col("surrogate")))
+              .when(F.col("type") == "person", F.concat(title, "surrogate"))
+              .when((F.col("type") == "token") & (F.col("entity") == F.upper("entity")), F.upper("surrogate"))
+              .otherwise(F.col("surrogate")))
+    name = F.when(F.col("type") == "person", F.substr("entity", F.length(title) + 1))
+    return whole.select("entity", shown.alias("shown"), name.alias("name"), F.col("surrogate").alias("shown_name"))
+
+
+def whole_name(name: Column) -> Column:
+    """A pattern for ``name`` where it is not part of longer words."""
+    return F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}])\Q"), name, F.lit(r"\E(?![\p{L}\p{M}\p{N}])"))
+
+
 def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, plus ``n_replaced``.
 
@@ -159,32 +216,22 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     # With an inner explode the optimizer would search every text twice, first to see if it has any.
     mentions = materialize(found.select("text_key", F.posexplode_outer("all").alias("at", "entity"))
                                 .where("entity is not null"), "mentions")
-    kind = entity_kind(F.col("entity"))
-    is_female = F.col("entity").rlike(rf"^(?:{FEMALE_TITLES})\b")
-    spellings = materialize(
-        mentions.select("entity").distinct().withColumn("kind", kind)
-                .withColumn("canon", canonical(F.col("kind"), F.col("entity")))
-                .withColumn("gender", F.when(F.col("kind") == "person", F.when(is_female, "female").otherwise("male"))
-                            .otherwise(""))
-                .withColumn("script", F.when(F.col("canon").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin"))
-                .withColumn("words", F.size(F.split("canon", " "))), "entity_spellings")
-    entity_columns = ["kind", "canon", "gender", "script", "words"]
-    surrogates = assign_surrogates(spellings.select(*entity_columns).distinct(), secret)
-    title = F.regexp_extract("entity", rf"^(?:{MALE_TITLES}|{FEMALE_TITLES})\.? ", 0)
-    shown = (F.when(F.col("kind").isin("card", "phone"), fill_digits(F.col("entity"), F.col("surrogate")))
-              .when(F.col("kind") == "person", F.concat(title, "surrogate"))
-              .when((F.col("kind") == "token") & (F.col("entity") == F.upper("entity")), F.upper("surrogate"))
-              .otherwise(F.col("surrogate")))
-    dictionary = (spellings.join(surrogates.select("kind", "canon", "gender", "surrogate"), ["kind", "canon", "gender"])
-                           .select("entity", shown.alias("shown")))
+    dictionary = surrogate_dictionary(mentions.select("entity").distinct(), secret)
     replacements = (mentions.join(dictionary, "entity").groupBy("text_key")
-                            .agg(F.array_sort(F.collect_set(F.struct("at", "shown"))).alias("replacements")))
+                            .agg(F.array_sort(F.collect_set(F.struct("at", "shown"))).alias("replacements"),
+                                 F.array_sort(F.collect_set(F.when(F.col("name").contains(" "), F.struct("name", "shown_name"))))
+                                 .alias("names")))
     between = F.split("text", ENTITY, -1)
     rewritten = F.concat_ws("", F.transform(F.arrays_zip(between.alias("text"), F.col("replacements.shown").alias("shown")),
                                             lambda part: F.concat(part["text"], F.coalesce(part["shown"], F.lit("")))))
     result = (documents.select(F.struct("*").alias("row"), "text", key.alias("text_key"))
-                       .join(replacements, "text_key", "left"))
+                       .join(replacements, "text_key", "left")
+                       .select("row", "text", "names", F.size("replacements").alias("n"),
+                               F.when(F.col("replacements").isNotNull(), rewritten).alias("rewritten")))
+    # Full names that a text gives with a title are also replaced where it leaves the title out.
+    untitled = F.aggregate("names", F.col("rewritten"), lambda text, n: F.regexp_replace(text, whole_name(n["name"]), n["shown_name"]))
+    more = F.aggregate("names", F.lit(0), lambda count, n: count + F.regexp_count("rewritten", whole_name(n["name"])))
     others = [F.col("row")[c].alias(c) if c.lower() != "text" else
-              F.when(F.col("replacements").isNull(), F.col("text")).otherwise(rewritten).alias(c)
+              F.when(F.col("rewritten").isNull(), F.col("text")).otherwise(untitled).alias(c)
               for c in documents.columns if c.lower() != "n_replaced"]
-    return result.select(*others, F.when(F.col("replacements").isNull(), 0).otherwise(F.size("replacements")).alias("n_replaced"))
+    return result.select(*others, F.when(F.col("rewritten").isNull(), 0).otherwise(F.col("n") + more).alias("n_replaced"))

@@ -28,6 +28,12 @@ def replaced(spark, texts, secret="k"):
     ("Mrs Smith", r"Mrs [A-Z][a-z]+rson"),
     ("Frau Anna Müller", r"Frau [A-Z][a-z]+lia [A-Z][a-z]+rson"),
     ("госпожа Анна Петрова", r"госпожа [А-Я][а-я]+лия [А-Я][а-я]+рова"),
+    ("κυρία Μαρία Παππά", r"κυρία [Α-Ω][α-ως]+λια [Α-Ω][α-ως]+ριδου"),
+    ("Dr. Jane Doe", r"Dr\. [A-Z][a-z]+l [A-Z][a-z]+rson"),
+    ("Prof. Li Wei", r"Prof\. [A-Z][a-z]+l [A-Z][a-z]+rson"),
+    ("2001:db8:0:0:8a2e:370:7334:1", r"[0-9a-f]{4}(:[0-9a-f]{4}){7}"),
+    ("2001:db8::7334", r"[0-9a-f]{4}(:[0-9a-f]{4}){7}"),
+    ("DE44 5001 0517 5407 3249 31", r"DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d"),
 ])
 def test_surrogates_keep_type_and_format(spark, entity, form):
     (text,), (n,) = replaced(spark, [f"Write to {entity}, please."])
@@ -46,7 +52,9 @@ def test_phones_of_any_grouping_are_replaced(spark):
 
 
 def test_dates_and_other_numbers_are_no_phones(spark):
-    texts = ["on 2024-01-15 and 15.01.2024", "from 1939-1945", "pi is 3.14159265.", "item 12345678"]
+    texts = ["on 2024-01-15 and 15.01.2024", "from 1939-1945", "pi is 3.14159265.", "item 12345678", "pages 10 20 30 40 50",
+             "years 2019 2020 2021", "2018 2019 2020 2021 2022", "3 5 7 11 13 17", "1 000 000 000 won", "ISBN 978-3-16-148410-0",
+             "version 10.0.19041.1", "call on 2024-01-15", "at 12:30:45", "std::vector::end"]
     assert replaced(spark, texts) == (texts, [0] * len(texts))
 
 
@@ -82,3 +90,17 @@ def test_long_texts_keep_everything_between_mentions(spark):
     filler = "x" * 30_000 + " "
     (text,), (n,) = replaced(spark, [(filler + "a@b.org ") * 20])
     assert n == 20 and text.replace(text[30_001:].split(" ")[0], "a@b.org") == (filler + "a@b.org ") * 20
+
+
+def test_all_forms_of_a_name_match(spark):
+    (text, other), n = replaced(spark, ["Mr John Smith met Mr Smith. John Smith left, Dr John Smith too. John Smithson stayed.",
+                                        "Mrs Smith and John Smith"])
+    given, surname = re.match(r"Mr (\w+) (\w+) ", text).groups()
+    assert text == (f"Mr {given} {surname} met Mr {surname}. {given} {surname} left, Dr {given} {surname} too. "
+                    "John Smithson stayed.")
+    assert other == f"Mrs {surname} and John Smith" and n == [4, 1]
+
+
+def test_very_long_addresses(spark):
+    texts, n = replaced(spark, ["a@b" + ".c" * 100_000, "1." * 50_000, "+" + "1 " * 50_000, "a:" * 50_000, "A" * 100_000])
+    assert n[0] == 1 and texts[0].endswith("@example.com")

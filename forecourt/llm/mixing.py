@@ -99,7 +99,7 @@ def mixing_plan(rows: DataFrame, seed: int = SEED, max_epochs: int = MAX_EPOCHS)
     placed = place_in_order(keyed, "stratum", ["key", "doc_id"], "size")
     rests = targets.select(stratum.alias("stratum"), "rest")
     last = (placed.join(rests, "stratum")
-                  .where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
+                  .where((F.col("rest") > 0) & (F.col("before") + F.col("size") / 2 <= F.col("rest")))
                   .groupBy("stratum").agg(F.max(F.struct("key", "doc_id")).alias("last")))
     return (targets.withColumn("stratum", stratum).join(last, "stratum", "left")
                    .select("source", "source_size", "target", F.col("epochs").cast("long").alias("epochs"),

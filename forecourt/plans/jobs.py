@@ -428,23 +428,13 @@ def incremental_mart_a_refresh(spark: SparkSession, folder: str, cut=DEFAULT_CUT
     feed = read_feed(spark, folder)
     cut_ts = F.lit(cut).cast("timestamp")
     wh = warehouse(spark)
-    at_cut = feed_plan.current_rows(feed.where(F.col("loaded_at") <= cut_ts)).checkpoint(eager=True)
     namespace = "mart_a_incremental"
-    marts.build_and_publish(marts.SnowflakeModel(marts.valid_base(at_cut)), wh, namespace,
-                            feed_plan.violations(at_cut))
-    old = {t: wh.read(namespace, t) for t in ("countries", "brands", "models", "colors",
-                                              "customers", "sales")}
-    current = feed_plan.current_rows(feed).checkpoint(eager=True)
-    full = marts.SnowflakeModel(marts.valid_base(current))
-    changed_ids = feed.where(F.col("loaded_at") > cut_ts).select("id").distinct()
-    merged = incremental.refresh_snowflake(old, full, changed_ids)
-    specs = {"countries": marts.COUNTRIES, "brands": marts.BRANDS_A, "models": marts.MODELS_A,
-             "colors": marts.COLORS, "customers": marts.CUSTOMERS, "sales": marts.SALES_A}
-    tables = [(n, specs[n].conform(merged[n]).checkpoint(eager=True), specs[n])
-              for n in ("countries", "brands", "models", "colors", "customers", "sales")]
-    marts.check_model(tables)
-    version = wh.publish(namespace, tables)
-    t = {n: wh.read(namespace, n, version) for n, _, _ in tables}
+    at_cut = feed_plan.current_rows(feed.where(F.col("loaded_at") <= cut_ts)).checkpoint(eager=True)
+    base = marts.valid_base(at_cut)
+    marts.build_and_publish(marts.SnowflakeModel(base), wh, namespace, feed_plan.violations(at_cut))
+    incremental.keep_state(wh, namespace, base)
+    version = incremental.refresh(wh, namespace, feed_plan.current_rows(feed.where(F.col("loaded_at") > cut_ts)))
+    t = {n: wh.read(namespace, n, version) for n in incremental.MODEL}
     return marts.show_sales_a(t["sales"], t["models"], t["brands"], t["colors"], t["customers"])
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import (analytics, archive, catalog, csv_ingest, customers, enriched, erasure,
-                             estimates, export_files, history, incremental, marts, reports, run_all)
-from forecourt.session import default_warehouse, new_run_dir, work_root
+from forecourt.plans import (analytics, catalog, csv_ingest, customers, erasure, estimates, history, incremental,
+                             marts, published, reports, run_all)
+from forecourt.session import default_warehouse, work_root
 from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes,
                                       read_erasure_requests, read_feed, read_removals)
 from forecourt.sources.warehouse import Warehouse
@@ -68,10 +68,7 @@ def parse_auto(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every (id, rule) violation of the current rows, also written as a quarantine."""
-    wh = warehouse(spark)
-    found = feed_plan.violations(_current(spark, folder))
-    version = wh.publish("quarantine", [("violations", found, None)])
-    return wh.read("quarantine", "violations", version)
+    return published.quarantine(warehouse(spark), read_feed(spark, folder))
 
 
 def duplicate_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,10 +385,7 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 def merge_csv_into_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Feed staging plus parsed CSV records in one table keyed by sale id."""
     accepted = csv_ingest.accepted_records(_classified_csv(spark, folder))
-    merged = csv_ingest.merge_into_staging(_current(spark, folder), accepted)
-    wh = warehouse(spark)
-    version = wh.publish("merged_staging", [("sales", merged, None)])
-    return wh.read("merged_staging", "sales", version)
+    return published.merged_staging(warehouse(spark), read_feed(spark, folder), accepted)
 
 
 # -- catalogue, incremental refresh, archive, everything ------------------------------
@@ -427,26 +421,34 @@ def incremental_mart_a_refresh(spark: SparkSession, folder: str, cut=DEFAULT_CUT
     """Build the snowflake model at ``cut``, merge later arrivals, show the fact."""
     feed = read_feed(spark, folder)
     cut_ts = F.lit(cut).cast("timestamp")
-    wh = warehouse(spark)
-    namespace = "mart_a_incremental"
-    at_cut = feed_plan.current_rows(feed.where(F.col("loaded_at") <= cut_ts)).checkpoint(eager=True)
-    base = marts.valid_base(at_cut)
-    marts.build_and_publish(marts.SnowflakeModel(base), wh, namespace, feed_plan.violations(at_cut))
-    incremental.keep_state(wh, namespace, base)
+    wh, namespace = warehouse(spark), published.INCREMENTAL_MODEL
+    published.incremental_model(wh, feed.where(F.col("loaded_at") <= cut_ts))
     version = incremental.refresh(wh, namespace, feed_plan.current_rows(feed.where(F.col("loaded_at") > cut_ts)))
     t = {n: wh.read(namespace, n, version) for n in incremental.MODEL}
     return marts.show_sales_a(t["sales"], t["models"], t["brands"], t["colors"], t["customers"])
 
 
+def sales_fact_changes(spark: SparkSession, folder: str, since=DEFAULT_CUT,
+                       until=dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What changed in the snowflake fact between two moments, written as a table for other systems."""
+    feed = read_feed(spark, folder)
+    before, after = (marts.SnowflakeModel(marts.valid_base(feed_plan.current_rows(
+        feed.where(F.col("loaded_at") <= F.lit(moment).cast("timestamp")))).checkpoint(eager=True)) for moment in (since, until))
+    facts = [m.natural_sales.withColumn("discount", F.col("discount").cast("decimal(10,2)")) for m in (before, after)]
+    return published.publish_one(warehouse(spark), "fact_changes", "sales", incremental.fact_changes(*facts))
+
+
 def archive_sales_by_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write valid sales partitioned by year and month; rows per written partition.
 
     Every feed folder has one archive in the warehouse unless ``target`` names
     another, so a rerun writes only the months that changed since.
     """
-    valid = feed_plan.valid_rows(_current(spark, folder)).select(*FEED_COLUMNS)
-    feed_name = hashlib.sha256(folder.encode()).hexdigest()[:16]
-    return archive.archive_by_month(valid, target or f"{default_warehouse(spark)}/archive/{feed_name}")
+    return published.sales_archive(read_feed(spark, folder), target or _archive_path(spark, folder))
+
+
+def _archive_path(spark: SparkSession, folder: str) -> str:
+    return f"{default_warehouse(spark)}/archive/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,9 +466,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each sale with its validity span, written as a table."""
-    wh = warehouse(spark)
-    version = wh.publish("history", [("sales", history.staging_history(read_feed(spark, folder)), None)])
-    return wh.read("history", "sales", version)
+    return published.sales_history(warehouse(spark), read_feed(spark, folder))
 
 
 def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -489,9 +489,7 @@ def catalog_audit(spark: SparkSession, folder: str, months: int = 12) -> DataFra
 
 def export_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales as a new folder of CSV files in the dealers' format, read back from it."""
-    path = new_run_dir(spark, "exports/sales")
-    export_files.write_export(_current(spark, folder), path)
-    return export_files.read_export(spark, path)
+    return published.sales_export(warehouse(spark), read_feed(spark, folder))
 
 
 def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -506,12 +504,26 @@ def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
     return staged
 
 
+def erase_derived_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase people from the feed and from everything published from it.
+
+    Shows per table how many rows are theirs.  Folders that only earlier
+    readers used are listed in ``former_versions.folders``, to be deleted.
+    """
+    wh = warehouse(spark)
+    cleaned = erasure.erase_customers(read_feed(spark, folder), read_erasure_requests(spark, folder))
+    feed = published.publish_one(wh, "erased_feed", "sales", cleaned)
+    records = csv_ingest.accepted_records(_classified_csv(spark, folder))
+    tables = published.renew(wh, published.Inputs(feed, records, read_dial_codes(spark, folder), _archive_path(spark, folder)))
+    namespaces = ["erased_feed", "staging", "mart_a", "mart_b", "reports", "quarantine", published.INCREMENTAL_MODEL,
+                  "history", "merged_staging", "analytics", "customers"]
+    published.publish_one(wh, "former_versions", "folders", published.former_versions(wh, namespaces))
+    return published.count_erased(tables, erasure.ERASED)
+
+
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid sale with its car, buyer and place in the buyer's history, written as a table."""
-    wh = warehouse(spark)
-    wide = enriched.enriched_sales(_sales(spark, folder), read_dial_codes(spark, folder))
-    version = wh.publish("analytics", [("enriched_sales", wide, None)])
-    return wh.read("analytics", "enriched_sales", version)
+    return published.enriched_sales(warehouse(spark), read_feed(spark, folder), read_dial_codes(spark, folder))
 
 
 def _with_work_folder(job):

@@ -154,6 +154,11 @@ class Warehouse:
             raise FileNotFoundError(f"version {version} of {namespace} is not committed")
         return dict(row["tables"])
 
+    def all_locations(self, namespace: str) -> set[str]:
+        """Locations of all committed versions' tables."""
+        log = self._commit_log(namespace)
+        return set() if log is None else {location for row in log.collect() for location in row["tables"].values()}
+
     def read(self, namespace: str, table: str, version: str | None = None) -> DataFrame:
         """A table of the given (default: newest committed) version."""
         return self.spark.read.parquet(self.locations(namespace, version)[table])

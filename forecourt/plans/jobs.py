@@ -514,11 +514,12 @@ def erase_derived_tables(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = erasure.erase_customers(read_feed(spark, folder), read_erasure_requests(spark, folder))
     feed = published.publish_one(wh, "erased_feed", "sales", cleaned)
     records = csv_ingest.accepted_records(_classified_csv(spark, folder))
-    tables = published.renew(wh, published.Inputs(feed, records, read_dial_codes(spark, folder), _archive_path(spark, folder)))
+    inputs = published.Inputs(feed, records, read_dial_codes(spark, folder), _archive_path(spark, folder))
+    counts = published.count_erased(published.renew(wh, inputs), erasure.ERASED)
     namespaces = ["erased_feed", "staging", "mart_a", "mart_b", "reports", "quarantine", published.INCREMENTAL_MODEL,
                   "history", "merged_staging", "analytics", "customers"]
     published.publish_one(wh, "former_versions", "folders", published.former_versions(wh, namespaces))
-    return published.count_erased(tables, erasure.ERASED)
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, erased_rows bigint")
 
 
 def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:

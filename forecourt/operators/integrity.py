@@ -6,9 +6,12 @@ the violations as a DataFrame with one schema:
 
     table string, rule string, columns string, value string, rows bigint
 
-``assert_no_violations`` runs the checks and raises before anything is
-written.  Every check is an aggregation or an anti join, so it scales with
+``assert_no_violations`` runs the checks and raises before readers see the
+table.  Every check is an aggregation or an anti join, so it scales with
 the table; only a bounded sample of violations reaches the driver.
+
+NULLs and long texts show in a row by itself, so ``count_while_writing``
+counts them during the write and no scan of their own is needed.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 VIOLATION_COLUMNS = ["table", "rule", "columns", "value", "rows"]
@@ -73,23 +76,20 @@ def check_primary_key(df: DataFrame, cols: Sequence[str], table: str = "") -> Da
     """Key values held by more than one row, and rows with a NULL key part."""
     cols = list(cols)
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    repeated = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
-                  .where((F.col("rows") > 1) & ~any_null)
-                  .withColumn("value", _key_text(cols)))
     nulls = (df.where(any_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
                .withColumn("value", _key_text(cols)))
-    return (_violations(repeated, table, "primary_key_repeated", cols)
+    return (check_unique(df, cols, table, "primary_key_repeated")
             .unionByName(_violations(nulls, table, "primary_key_null", cols)))
 
 
-def check_unique(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFrame:
+def check_unique(df: DataFrame, cols: Sequence[str], table: str = "", rule: str = "unique") -> DataFrame:
     """Repeated values; NULLs never conflict with each other."""
     cols = list(cols)
     repeated = (df.dropna(subset=cols).groupBy(*cols)
                   .agg(F.count(F.lit(1)).alias("rows"))
                   .where(F.col("rows") > 1)
                   .withColumn("value", _key_text(cols)))
-    return _violations(repeated, table, "unique", cols)
+    return _violations(repeated, table, rule, cols)
 
 
 def _per_column_counts(df: DataFrame, conditions: dict, table: str, rule: str) -> DataFrame:
@@ -107,6 +107,10 @@ def _per_column_counts(df: DataFrame, conditions: dict, table: str, rule: str) -
                   .where(F.col("rows") > 0))
 
 
+def _too_long(column: str, limit: int) -> Column:
+    return F.length(F.rtrim(F.col(column))) > F.lit(limit)
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str], table: str = "") -> DataFrame:
     """Counts of NULLs in required columns ('' is a value, not a NULL)."""
     return _per_column_counts(df, {c: F.col(c).isNull() for c in cols}, table, "not_null")
@@ -114,7 +118,7 @@ def check_not_null(df: DataFrame, cols: Sequence[str], table: str = "") -> DataF
 
 def check_length(df: DataFrame, limits: dict, table: str = "") -> DataFrame:
     """Counts of values longer than their limit; trailing spaces do not count."""
-    conds = {c: F.length(F.rtrim(F.col(c))) > F.lit(n) for c, n in limits.items()}
+    conds = {c: _too_long(c, n) for c, n in limits.items()}
     return _per_column_counts(df, conds, table, "max_length")
 
 
@@ -130,24 +134,44 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, cols: Sequence[str],
     return _violations(orphans, table, "foreign_key", cols)
 
 
+def check_keys(df: DataFrame, spec: TableSpec, parents: dict | None = None) -> list[DataFrame]:
+    """The constraints of ``spec`` that need several rows or tables: repeated keys and references."""
+    parts = [check_unique(df, spec.primary_key, spec.name, "primary_key_repeated")] if spec.primary_key else []
+    parts += [check_unique(df, cols, spec.name) for cols in spec.unique]
+    return parts + [check_foreign_key(df, parents[fk.parent], fk.columns, fk.parent_columns, spec.name)
+                    for fk in spec.foreign_keys if parents and fk.parent in parents]
+
+
 def check_table(df: DataFrame, spec: TableSpec, parents: dict | None = None) -> DataFrame:
     """All declared constraints of ``spec`` checked on ``df``."""
-    parts = []
-    if spec.primary_key:
-        parts.append(check_primary_key(df, spec.primary_key, spec.name))
-    for cols in spec.unique:
-        parts.append(check_unique(df, cols, spec.name))
-    if spec.not_null:
-        parts.append(check_not_null(df, spec.not_null, spec.name))
-    if spec.max_length:
-        parts.append(check_length(df, spec.max_length, spec.name))
-    for fk in spec.foreign_keys:
-        if parents and fk.parent in parents:
-            parts.append(check_foreign_key(df, parents[fk.parent], fk.columns,
-                                           fk.parent_columns, spec.name))
+    required = tuple(dict.fromkeys((*spec.primary_key, *spec.not_null)))
+    parts = check_keys(df, spec, parents) + [check_not_null(df, required, spec.name),
+                                             check_length(df, spec.max_length, spec.name)]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def count_while_writing(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Observation]:
+    """``df``, and the counts that are known once it is written.
+
+    ``rows`` counts all rows, ``not_null <column>`` and ``max_length
+    <column>`` those that break the rule.  Write exactly what is returned:
+    in the last stage of a job Spark counts each task once, also if lost
+    executors make it run again.
+    """
+    seen = Observation()
+    broken = {f"not_null {c}": F.col(c).isNull() for c in (*spec.primary_key, *spec.not_null)}
+    broken |= {f"max_length {c}": _too_long(c, n) for c, n in spec.max_length.items()}
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                      *[F.count_if(rule).alias(name) for name, rule in broken.items()]), seen
+
+
+def assert_rows_valid(table: str, counts: dict) -> None:
+    """Raise :class:`IntegrityError` if :func:`count_while_writing` saw a broken rule."""
+    broken = [f"{table}: {name} ({n} rows)" for name, n in counts.items() if name != "rows" and n]
+    if broken:
+        raise IntegrityError("constraint violations:\n" + "\n".join(broken))
+
+
 def assert_no_violations(violations: DataFrame, sample: int = 20) -> None:
     """Raise :class:`IntegrityError` with a sample if any violation exists."""
     found = violations.limit(sample).collect()
@@ -155,16 +179,3 @@ def assert_no_violations(violations: DataFrame, sample: int = 20) -> None:
         lines = [f"{r['table']}.{r['columns']} {r['rule']}: {r['value']} ({r['rows']} rows)"
                  for r in found]
         raise IntegrityError("constraint violations:\n" + "\n".join(lines))
-
-
-def coerce(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast to the declared types; with ANSI mode an overflow is an error."""
-    return spec.conform(df)
-
-
-def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Fill columns that are absent from ``df``; an explicit NULL stays NULL."""
-    for column, value in defaults.items():
-        if column not in df.columns:
-            df = df.withColumn(column, F.lit(value))
-    return df

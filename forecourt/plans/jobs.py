@@ -32,11 +32,11 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _snowflake(spark: SparkSession, folder: str) -> marts.SnowflakeModel:
-    return marts.SnowflakeModel(marts.valid_base(_current(spark, folder)).checkpoint(eager=True))
+    return marts.SnowflakeModel(marts.stored_base(_current(spark, folder)))
 
 
 def _priced(spark: SparkSession, folder: str) -> marts.PricedCarModel:
-    return marts.PricedCarModel(marts.valid_base(_current(spark, folder)).checkpoint(eager=True))
+    return marts.PricedCarModel(marts.stored_base(_current(spark, folder)))
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
@@ -87,7 +87,7 @@ def mart_a_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_a_brands(spark: SparkSession, folder: str) -> DataFrame:
     model = _snowflake(spark, folder)
-    return (model.brands.join(F.broadcast(model.countries), "country_id", "left")
+    return (model.brands.join(model.countries, "country_id", "left")
                  .select("brand_id", "brand_name", "country_name"))
 
 
@@ -112,7 +112,7 @@ def mart_a_sales(spark: SparkSession, folder: str) -> DataFrame:
 def build_mart_a(spark: SparkSession, folder: str) -> DataFrame:
     """Check and publish the snowflake model; one row count per table."""
     current = _current(spark, folder).checkpoint(eager=True)
-    model = marts.SnowflakeModel(marts.valid_base(current))
+    model = marts.SnowflakeModel(marts.stored_base(current))
     _, counts = marts.build_and_publish(model, warehouse(spark), "mart_a",
                                         feed_plan.violations(current))
     return counts
@@ -141,7 +141,7 @@ def mart_b_car_colors(spark: SparkSession, folder: str) -> DataFrame:
 def build_mart_b(spark: SparkSession, folder: str) -> DataFrame:
     """Check and publish the priced-car model; one row count per table."""
     current = _current(spark, folder).checkpoint(eager=True)
-    model = marts.PricedCarModel(marts.valid_base(current))
+    model = marts.PricedCarModel(marts.stored_base(current))
     _, counts = marts.build_and_publish(model, warehouse(spark), "mart_b",
                                         feed_plan.violations(current))
     return counts
@@ -393,7 +393,7 @@ def merge_csv_into_staging(spark: SparkSession, folder: str) -> DataFrame:
 def cascade_removals(spark: SparkSession, folder: str) -> DataFrame:
     """Apply removal requests to a freshly built priced-car model and publish it."""
     current = _current(spark, folder).checkpoint(eager=True)
-    model = marts.PricedCarModel(marts.valid_base(current))
+    model = marts.PricedCarModel(marts.stored_base(current))
     wh = warehouse(spark)
     marts.build_and_publish(model, wh, "mart_b", feed_plan.violations(current))
     tables = {t: wh.read("mart_b", t) for t in ("brands", "cars", "colors", "sales", "car_colors")}
@@ -498,9 +498,9 @@ def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = erasure.erase_customers(read_feed(spark, folder), read_erasure_requests(spark, folder))
     version = wh.publish("erased_feed", [("sales", cleaned, None)])
     staged = write_staging(spark, feed_plan.current_rows(wh.read("erased_feed", "sales", version)))
-    violations = feed_plan.violations(staged)
+    violations, base = feed_plan.violations(staged), marts.stored_base(staged)
     for model, namespace in ((marts.SnowflakeModel, "mart_a"), (marts.PricedCarModel, "mart_b")):
-        marts.build_and_publish(model(marts.valid_base(staged)), wh, namespace, violations)
+        marts.build_and_publish(model(base), wh, namespace, violations)
     return staged
 
 

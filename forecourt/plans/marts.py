@@ -20,14 +20,14 @@ and shuffles for the others, splitting a skewed key.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions import money
-from forecourt.operators.integrity import (ForeignKey, TableSpec, assert_no_violations,
-                                           check_table)
+from forecourt.operators.integrity import (ForeignKey, TableSpec, assert_no_violations, assert_rows_valid,
+                                           check_keys, check_table, count_while_writing)
 from forecourt.operators.keys import assign_dense_keys
 from forecourt.operators.materialize import materialize
 from forecourt.plans import feed as feed_plan
@@ -100,6 +100,11 @@ def valid_base(current: DataFrame) -> DataFrame:
     return feed_plan.with_parsed_auto(feed_plan.valid_rows(current)).select(*_BASE_COLUMNS)
 
 
+def stored_base(current: DataFrame) -> DataFrame:
+    """:func:`valid_base`, parsed once and stored for the many steps of a model that read parts of it."""
+    return materialize(valid_base(current), "valid_rows")
+
+
 def origin_status(base: DataFrame, brand_col: str) -> DataFrame:
     """Per brand: its origin and whether it has two different origins.
 
@@ -202,10 +207,10 @@ class SnowflakeModel(_Model):
             "left")
         facts = (with_model.join(self.colors, "color_name", "left")
                            .join(self.customers, ["person_name", "phone"], "left"))
-        return facts.select(
+        return materialize(facts.select(
             F.col("id").alias("sale_id"), "model_id", "color_id", "customer_id",
             "price", F.col("date").alias("sale_date"),
-            money.percent_to_fraction("discount").alias("discount")).checkpoint(eager=True)
+            money.percent_to_fraction("discount").alias("discount")), "facts")
 
     @property
     def natural_sales(self) -> DataFrame:
@@ -281,10 +286,9 @@ class PricedCarModel(_Model):
             & F.col("gasoline_consumption").eqNullSafe(F.col("_consumption"))
             & (F.col("price") == F.col("_price")),
             "left")
-        return (with_car.join(self.colors, "color_name", "left")
-                        .join(self.customers, ["person_name", "phone"], "left")
-                        .select("id", "car_id", "color_id", "customer_id", "date", "discount")
-                        .checkpoint(eager=True))
+        return materialize(with_car.join(self.colors, "color_name", "left")
+                           .join(self.customers, ["person_name", "phone"], "left")
+                           .select("id", "car_id", "color_id", "customer_id", "date", "discount"), "facts")
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -347,35 +351,50 @@ def check_model(tables: list[tuple[str, DataFrame, TableSpec]]) -> None:
     All checks of all tables form one union, so they run as one job.
     """
     frames = {name: df for name, df, _ in tables}
-    checks = [check_table(df, spec, frames) for _, df, spec in tables]
-    union = checks[0]
-    for more in checks[1:]:
-        union = union.unionByName(more)
-    assert_no_violations(union)
+    assert_no_violations(reduce(DataFrame.unionByName, [check_table(df, spec, frames) for _, df, spec in tables]))
+
+
+def in_date_ranges(facts: DataFrame) -> DataFrame:
+    """Facts sorted into ranges of sale dates, one for each file written.
+
+    Parquet keeps each file's smallest and largest date, so a filter on a year
+    or month skips the other files.  The sale id splits a date with very many
+    sales over several ranges.
+    """
+    order = ["sale_date", "sale_id"]
+    return facts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_checked(warehouse: Warehouse, namespace: str, version: str,
+                  tables: list[tuple[str, DataFrame, TableSpec]]) -> dict[str, int]:
+    """Write the tables of a version that readers don't see yet; rows per table.
+
+    NULLs and long texts are counted during the write, repeated keys and
+    references without a parent over the written tables in one job.  Any
+    violation raises, and the version stays unseen.
+    """
+    rows, written = {}, {}
+    for name, df, spec in tables:
+        df = spec.conform(df)
+        counted, seen = count_while_writing(in_date_ranges(df) if "sale_date" in df.columns else df, spec)
+        written[name] = warehouse.spark.read.schema(df.schema).parquet(
+            warehouse.write_table(counted, namespace, version, name))
+        assert_rows_valid(name, seen.get)
+        rows[name] = seen.get["rows"]
+    checks = [check for name, _, spec in tables for check in check_keys(written[name], spec, written)]
+    assert_no_violations(reduce(DataFrame.unionByName, checks))
+    return rows
 
 
 def build_and_publish(model: _Model, warehouse: Warehouse, namespace: str,
                       violations: DataFrame) -> tuple[str, DataFrame]:
-    """Check, then write quarantine and tables (parents first) and commit.
+    """Write quarantine and tables (parents first), check them and switch readers to them.
 
-    Returns the committed version and a (table_name, row_count) DataFrame
-    read back from the written tables.
+    Returns the committed version and a (table_name, row_count) DataFrame.
     """
-    # Dimensions and facts are already materialised by the model, so checks
-    # and writes read the same rows.
-    tables = [(name, spec.conform(df), spec) for name, df, spec in model.tables()]
-    check_model(tables)
+    tables = model.tables()
     version = new_version()
     warehouse.write_table(model.quarantine(violations), namespace, version, "quarantine")
-    for name, df, spec in tables:
-        warehouse.write_table(df, namespace, version, name, spec)
-    warehouse.commit(namespace, version, [n for n, _, _ in tables] + ["quarantine"],
-                     {n: s for n, _, s in tables})
-    spark = warehouse.spark
-    counts = None
-    for name, _, _ in tables:
-        part = (warehouse.read(namespace, name, version)
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .select(F.lit(name).alias("table_name"), "row_count"))
-        counts = part if counts is None else counts.unionByName(part)
-    return version, spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
+    rows = write_checked(warehouse, namespace, version, tables)
+    warehouse.commit(namespace, version, [*rows, "quarantine"], {n: s for n, _, s in tables})
+    return version, warehouse.spark.createDataFrame(list(rows.items()), "table_name string, row_count bigint")

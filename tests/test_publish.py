@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from forecourt.operators.integrity import IntegrityError
 from forecourt.plans import archive, jobs, marts
 from forecourt.plans import feed as feed_plan
 from forecourt.session import new_run_dir
@@ -82,3 +83,35 @@ def test_failed_version_stays_invisible(spark):
     assert wh.read("ns", "t").count() == 3
     wh.publish("ns", [("u", spark.range(2), None)], carry_over=["t"])
     assert wh.read("ns", "t").count() == 3 and wh.read("ns", "u").count() == 2
+
+
+def test_facts_of_a_year_lie_in_few_files(spark, sf0001):
+    base = marts.stored_base(feed_plan.current_rows(read_feed(spark, sf0001)))
+    wh = Warehouse(spark, new_run_dir(spark, "wh-test"))
+    # So few rows would otherwise fit one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        marts.build_and_publish(marts.SnowflakeModel(base), wh, "by_date", feed_plan.violations(base.limit(0).selectExpr("*", "'' auto")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = (wh.read("by_date", "sales").groupBy("_metadata.file_path")
+               .agg(F.min("sale_date").alias("low"), F.max("sale_date").alias("high")).collect())
+    with_2022 = [f for f in files if f["low"].year <= 2022 <= f["high"].year]
+    assert len(files) == 8 and 0 < len(with_2022) <= 4
+
+
+@pytest.mark.parametrize("row, seen", [((1, None), "not_null color_name"), ((None, "red"), "not_null color_id"),
+                                       ((1, "r" * 31), "max_length color_name"), ((2, "blue"), "primary_key_repeated")])
+def test_tables_that_break_a_rule_are_not_published(spark, row, seen):
+    colors = spark.createDataFrame([(2, "grey"), (3, "red   " + " " * 40), row], "color_id long, color_name string")
+    wh = Warehouse(spark, new_run_dir(spark, "wh-test"))
+    with pytest.raises(IntegrityError, match=seen):
+        marts.write_checked(wh, "broken", "v", [("colors", colors, marts.COLORS)])
+    assert wh.current_version("broken") is None
+
+
+def test_rows_are_counted_while_a_table_is_written(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "wh-test"))
+    for n in (0, 5):
+        colors = spark.range(n).select(F.col("id").alias("color_id"), F.col("id").cast("string").alias("color_name"))
+        assert marts.write_checked(wh, "counted", f"v{n}", [("colors", colors, marts.COLORS)]) == {"colors": n}

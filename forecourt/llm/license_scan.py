@@ -7,6 +7,8 @@ into ``k + 1`` pieces, of which any match must contain one unchanged, so
 one automaton over all pieces finds every candidate place, and only there
 the ``regex`` library looks for the best match within the bound.  What tells
 a license from its neighbours stands in braces and must be there unchanged.
+Some licenses open with the same sentence: a notice that lies within a longer
+one that was found is not reported, so what follows the sentence decides.
 """
 
 from __future__ import annotations
@@ -33,6 +35,41 @@ NOTICES = {
     "licensed under the {gnu} general public license version {3}": "gpl-3",
     "redistribution and use in source and binary forms": "bsd",
     "this source code form is subject to the terms of the {mozilla} public license": "mpl",
+    "permission is hereby granted free of charge to any person obtaining a copy of the {font software}": "ofl",
+    "licensed under the {sil open font} license": "ofl",
+    "permission to use copy modify and {or} distribute this software for any purpose": "isc",
+    "this is free and {unencumbered} software released into the public domain": "unlicense",
+    "this program and the accompanying materials are made available under the terms of the {eclipse} public license": "epl",
+    "licensed under the {gnu} general public license version {2}": "gpl-2",
+    "licensed under the {gnu lesser} general public license": "lgpl",
+    "licensed under the {gnu affero} general public license": "agpl",
+    "{gnu general} public license as published by the free software foundation either version {2}": "gpl-2",
+    "{gnu general} public license as published by the free software foundation either version {3}": "gpl-3",
+    "{gnu lesser general} public license as published by the free software foundation": "lgpl",
+    "{gnu affero general} public license as published by the free software foundation": "agpl",
+    "{gnu gpl v2}": "gpl-2",
+    "{gnu gpl v3}": "gpl-3",
+    "{cc by 4 0}": "cc-by",
+    "{cc by sa}": "cc-by-sa",
+    "{cc by nd}": "cc-by-nd",
+    "{cc0 1 0}": "cc0",
+    "creative commons attribution {4 0}": "cc-by",
+    "creative commons attribution {sharealike}": "cc-by-sa",
+    "creative commons attribution {noderivatives}": "cc-by-nd",
+    # Machine-readable identifiers at the top of source files.
+    "spdx license identifier {mit}": "mit",
+    "spdx license identifier {apache 2}": "apache-2",
+    "spdx license identifier {gpl 2}": "gpl-2",
+    "spdx license identifier {gpl 3}": "gpl-3",
+    "spdx license identifier {lgpl}": "lgpl",
+    "spdx license identifier {agpl}": "agpl",
+    "spdx license identifier {bsd}": "bsd",
+    "spdx license identifier {mpl 2}": "mpl",
+    "spdx license identifier {epl}": "epl",
+    "spdx license identifier {isc}": "isc",
+    "spdx license identifier {ofl}": "ofl",
+    "spdx license identifier {unlicense}": "unlicense",
+    "spdx license identifier {cc by nc}": "cc-by-nc",
 }
 # One edit (letter changed, added or left out) is allowed for so many letters.
 LETTERS_PER_EDIT = 12
@@ -49,6 +86,18 @@ class Span:
     score: float
 
 
+def without_inner(spans: list[Span]) -> list[Span]:
+    """``spans`` in order, without those that lie within a longer one."""
+    kept, widest = [], (-1, -1)
+    for span in sorted(spans, key=lambda s: (s.first_word, -s.last_word)):
+        place = (span.first_word, span.last_word)
+        if span.last_word > widest[1]:
+            widest = place
+        if place == widest:
+            kept.append(span)
+    return kept
+
+
 def notice_pattern(notice: str, edits: int) -> regex.Pattern:
     """Finds a notice with up to ``edits`` edits in each part outside braces.
 
@@ -95,6 +144,7 @@ class LicenseFinder:
                 seen = at
                 found.append(Span(label, True, word, word + phrase.count(" "), 0, 1.0))
                 at = text.find(f" {phrase} ", at + 1)
+        notices = []
         done = [0] * len(self.notices)
         for end, (length, places) in self.seeds.iter(text):
             for n, offset in places:
@@ -112,8 +162,8 @@ class LicenseFinder:
                     # A word's number is the count of spaces up to it, less the one before the text.
                     first = max(0, text.count(" ", 0, match.start() + 1) - 1)
                     last = max(first, text.count(" ", 0, match.end() - 1) - 1)
-                    found.append(Span(label, False, first, last, wrong, 1 - wrong / len(notice)))
-        return found
+                    notices.append(Span(label, False, first, last, wrong, 1 - wrong / len(notice)))
+        return found + without_inner(notices)
 
 
 def find_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,

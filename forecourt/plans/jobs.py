@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import integrity
 from forecourt.plans import feed as feed_plan
-from forecourt.plans import (analytics, catalog, csv_ingest, customers, erasure, estimates, history, incremental,
+from forecourt.plans import (analytics, anonymous, catalog, csv_ingest, customers, erasure, estimates, history, incremental,
                              marts, published, reports, run_all)
 from forecourt.session import default_warehouse, work_root
 from forecourt.sources.tables import (FEED_COLUMNS, read_csv_lines, read_dial_codes,
@@ -526,6 +526,17 @@ def enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
     return published.enriched_sales(warehouse(spark), read_feed(spark, folder), read_dial_codes(spark, folder))
 
 
+def publish_anonymous_sales(spark: SparkSession, folder: str, least_buyers: int = 10) -> DataFrame:
+    """Sales figures for outsiders, each resting on at least ``least_buyers`` buyers, written as a table."""
+    sales = anonymous.described_sales(_sales(spark, folder), read_dial_codes(spark, folder))
+    return published.publish_one(warehouse(spark), "public", "sales", anonymous.anonymous_figures(sales, least_buyers))
+
+
+def mistyped_buyer_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers who probably appear as two people because a phone was mistyped once."""
+    return customers.mistyped_phones(_sales(spark, folder))
+
+
 def _with_work_folder(job):
     """Make sure the session has its shared work folder before the job runs.
 

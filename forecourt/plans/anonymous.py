@@ -24,6 +24,7 @@ MOST_WITHHELD = 4
 
 def described_sales(sales: DataFrame, dial_codes: DataFrame) -> DataFrame:
     """Each valid sale's ``DETAIL``, buyer and price."""
+    sales = materialize(sales.select("brand", "year", "phone", "model", "date", "color_name", "price"), "sales")
     colours = sales.select("color_name").distinct().select("color_name", text.nfc_lower("color_name").alias("colour"))
     countries = phone_countries(sales, dial_codes).select("phone", F.col("country_name").alias("country"))
     return (sales.join(colours, "color_name").join(countries, "phone", "left")

@@ -11,8 +11,9 @@ from forecourt.operators.integrity import (IntegrityError, assert_no_violations,
                                            check_length, check_not_null, check_primary_key,
                                            check_unique)
 from forecourt.operators.keys import assign_dense_keys
-from forecourt.operators.latest import latest_per_key
+from forecourt.operators.latest import latest_of_few_repeats, latest_per_key
 from forecourt.operators.markov import stationary_shares
+from forecourt.operators.materialize import lookup_side, materialize
 from forecourt.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from forecourt.operators.ranking import top_k_global, top_k_per_group
 
@@ -45,6 +46,31 @@ def test_latest_per_key(spark):
     assert got == best
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("max_repeated", [0, 100])
+def test_latest_of_few_repeats_ranks_only_repeated_keys(spark, max_repeated):
+    rows = [(k, 1, f"only {k}") for k in range(100)] + [(7, 3, "newest"), (7, 2, "older"), (8, 0, "older")]
+    rows += [(None, 1, "older"), (None, 2, "newest")]
+    df = materialize(spark.createDataFrame(rows, "k int, t int, v string"))
+    latest = latest_of_few_repeats(df, "k", "t", max_repeated)
+    expected = {k: f"only {k}" for k in range(100)} | {7: "newest", None: "newest"}
+    got = [(r["k"], r["v"]) for r in latest.collect()]
+    assert len(got) == len(expected) and dict(got) == expected
+    assert ("LeftAnti" in _plan(latest)) == (max_repeated > 0)
+
+
+@pytest.mark.parametrize("max_rows", [0, 10])
+def test_lookups_never_sort_the_facts(spark, max_rows):
+    facts = materialize(spark.range(1000).select("id", F.lit(3).cast("long").alias("k")))
+    members = materialize(spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v")))
+    joined = facts.join(lookup_side(members, max_rows), "k", "left")
+    assert joined.where("v = 6").count() == 1000
+    assert ("ShuffledHashJoin" if max_rows == 0 else "BroadcastHashJoin") in _plan(joined)
+
+
 def _nearest_rank(values, q):
     s = sorted(values)
     import math

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.materialize import materialize
 from forecourt.plans import feed as feed_plan
 from forecourt.plans import marts, reports, run_all
 from forecourt.session import new_run_dir
@@ -101,3 +102,13 @@ def test_invalid_rows_and_corrections(spark):
     assert current.count() == 9
     rules = {(r[0], r[1]) for r in feed_plan.violations(current).collect()}
     assert rules == {(9, "no_colour")}
+
+
+def test_brand_status_sorts_only_distinct_origins(spark):
+    base = materialize(spark.createDataFrame(
+        [("Alfa", "Italy"), ("Alfa", "Italy"), ("Volt", "USA"), ("Volt", "Japan"), ("Nix", None)], "brand_a string, brand_origin string"))
+    status = marts.origin_status(base, "brand_a")
+    assert {(r["brand_name"], r["conflict"]) for r in status.collect()} == {("Alfa", False), ("Volt", True), ("Nix", None)}
+    # The last step of the plan reads the stored rows: they meet a hash aggregation first.
+    steps = [line for line in status._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(" in line]
+    assert "HashAggregate(" in steps[-1]

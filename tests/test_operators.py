@@ -13,7 +13,7 @@ from forecourt.operators.integrity import (IntegrityError, assert_no_violations,
 from forecourt.operators.keys import assign_dense_keys
 from forecourt.operators.latest import latest_of_few_repeats, latest_per_key
 from forecourt.operators.markov import stationary_shares
-from forecourt.operators.materialize import lookup_side, materialize
+from forecourt.operators.materialize import dealt_by_key, lookup_side, materialize
 from forecourt.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from forecourt.operators.ranking import top_k_global, top_k_per_group
 
@@ -71,6 +71,23 @@ def test_lookups_never_sort_the_facts(spark, max_rows):
     assert ("ShuffledHashJoin" if max_rows == 0 else "BroadcastHashJoin") in _plan(joined)
 
 
+def test_groups_of_a_task_do_not_grow_with_the_table(spark):
+    for rows, parts in ((50, None), (1000, 10), (4000, 40)):
+        keys = materialize(spark.range(rows).select((F.col("id") % 500).alias("k")))
+        dealt = dealt_by_key(keys, ["k"], rows_per_task=100)
+        assert parts is None or dealt.rdd.getNumPartitions() == parts
+        places = dealt.withColumn("part", F.spark_partition_id()).groupBy("k").agg(F.count_distinct("part").alias("n"))
+        assert dealt.count() == rows and (parts is None or places.where("n > 1").count() == 0)
+
+
+def test_references_are_checked_without_sorting(spark):
+    parents = materialize(spark.range(10).withColumnRenamed("id", "p"))
+    child = materialize(spark.range(1000).select((F.col("id") % 11).alias("c")))
+    orphans = check_foreign_key(child, parents, ["c"], ["p"], "child")
+    assert [(r["value"], r["rows"]) for r in orphans.collect()] == [("10", 90)]
+    assert "Aggregate" not in _plan(orphans).split("BroadcastExchange")[-1]
+
+
 def _nearest_rank(values, q):
     s = sorted(values)
     import math

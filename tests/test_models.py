@@ -112,3 +112,16 @@ def test_brand_status_sorts_only_distinct_origins(spark):
     # The last step of the plan reads the stored rows: they meet a hash aggregation first.
     steps = [line for line in status._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(" in line]
     assert "HashAggregate(" in steps[-1]
+
+
+def test_facts_are_shown_without_sorting_them(spark, valid):
+    model = marts.PricedCarModel(valid)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # No table counts as small by its size alone.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shown = marts.show_sales_b(model.sales, model.cars, model.brands, model.customers)
+        assert shown.count() == model.sales.count()
+        assert "SortMergeJoin" not in shown._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators import latest as latest_module
 from forecourt.operators.components import component_labels
 from forecourt.operators.integrity import (IntegrityError, assert_no_violations, check_foreign_key,
                                            check_length, check_not_null, check_primary_key,
@@ -62,6 +63,15 @@ def test_latest_of_few_repeats_ranks_only_repeated_keys(spark, max_repeated):
     assert ("LeftAnti" in _plan(latest)) == (max_repeated > 0)
 
 
+def test_latest_of_few_repeats_groups_ids_in_parts(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(latest_module, "dealt_by_key", lambda df, keys: dealt.append(dealt_by_key(df, keys, 10)) or dealt[-1])
+    df = materialize(spark.range(100).select((F.col("id") % 90).alias("k"), F.col("id").alias("t")))
+    got = {r["k"]: r["t"] for r in latest_of_few_repeats(df, "k", "t").collect()}
+    assert got == {k: k + 90 if k < 10 else k for k in range(90)}
+    assert dealt[0].columns == ["k"] and dealt[0].rdd.getNumPartitions() == 10
+
+
 @pytest.mark.parametrize("max_rows", [0, 10])
 def test_lookups_never_sort_the_facts(spark, max_rows):
     facts = materialize(spark.range(1000).select("id", F.lit(3).cast("long").alias("k")))

@@ -17,6 +17,7 @@ from forecourt.operators.markov import stationary_shares
 from forecourt.operators.materialize import dealt_by_key, lookup_side, materialize
 from forecourt.operators.quantiles import approx_quantiles, nearest_rank_quantiles
 from forecourt.operators.ranking import top_k_global, top_k_per_group
+from forecourt.operators.sequence import previous_in_order
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
@@ -98,6 +99,14 @@ def test_references_are_checked_without_sorting(spark):
     assert "Aggregate" not in _plan(orphans).split("BroadcastExchange")[-1]
 
 
+def test_previous_in_order_moves_rows_once_without_a_large_key(spark):
+    df = materialize(spark.range(100).select("id", (F.col("id") % 7).alias("k")))
+    got = previous_in_order(df, ["k"], ["id"], ["id"], position="n")
+    assert {r["id"]: (r["prev_id"], r["n"]) for r in got.collect()} == {
+        i: (i - 7 if i >= 7 else None, i // 7 + 1) for i in range(100)}
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def _nearest_rank(values, q):
     s = sorted(values)
     import math

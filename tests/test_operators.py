@@ -11,7 +11,7 @@ from forecourt.operators.components import component_labels
 from forecourt.operators.integrity import (IntegrityError, assert_no_violations, check_foreign_key,
                                            check_length, check_not_null, check_primary_key,
                                            check_unique)
-from forecourt.operators.keys import assign_dense_keys
+from forecourt.operators.keys import assign_dense_keys, common_keys
 from forecourt.operators.latest import latest_of_few_repeats, latest_per_key
 from forecourt.operators.markov import stationary_shares
 from forecourt.operators.materialize import dealt_by_key, lookup_side, materialize
@@ -36,6 +36,14 @@ def test_dense_keys_follow_order(spark):
     assert got == [None, "a", "a2", "b", "c"]
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_common_keys_are_those_of_both_tables(spark, max_broadcast):
+    stored = spark.createDataFrame([(k, "old") for k in (1, 2, 2, 3, None)], "id long, v string")
+    arrived = spark.createDataFrame([(k,) for k in (2, 3, 3, 4, 4, None)], "id long")
+    both = common_keys(stored, arrived, "id", max_broadcast)
+    assert sorted(r["id"] for r in both.collect()) == [2, 3]
+
+
 def test_latest_per_key(spark):
     rng = random.Random(1)
     rows = [(rng.randint(1, 50), rng.randint(1, 5), rng.random()) for _ in range(400)]
